@@ -1,0 +1,31 @@
+"""Comparisons of a value with a baseline that never return NULL."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def above(value: Column, base: Column) -> Column:
+    """True when value > base; FALSE (not NULL) when either is NULL."""
+    return F.when(value > base, True).otherwise(False)
+
+
+def below(value: Column, base: Column) -> Column:
+    """True when value < base; FALSE (not NULL) when either is NULL."""
+    return F.when(value < base, True).otherwise(False)
+
+
+def change_label(value: Column, previous: Column) -> Column:
+    """'N/A' without a previous value, else 'HIGHER', 'LOWER' or 'SAME' (a NULL value is 'SAME')."""
+    return (
+        F.when(previous.isNull(), "N/A")
+        .when(value > previous, "HIGHER")
+        .when(value < previous, "LOWER")
+        .otherwise("SAME")
+    )
+
+
+def deal_flag(price: Column, base: Column, stock: Column, limit: int = 10) -> Column:
+    """A price drop below the baseline while fewer than ``limit`` units remain; never NULL."""
+    return F.when((price < base) & (stock < F.lit(limit)), True).otherwise(False)
