@@ -56,8 +56,8 @@ def fare_groups(df: DataFrame, keys: list[str], day: str = "searchDate", fare: s
     row of a group after its first has an equal previous fare; only a
     group's first row compares with a different value. ``previous_value`` is
     the fare of the row just before that first row, NULL when there is none,
-    and ``has_previous`` says whether there is one. ``group_rows`` counts the
-    group's rows.
+    and ``has_previous`` says whether there is one; ``previous_day`` is that
+    row's day. ``group_rows`` counts the group's rows.
 
     Two small windows replace one over the whole series: fares within a key
     and day, and days within a key, each over already reduced rows.
@@ -74,6 +74,7 @@ def fare_groups(df: DataFrame, keys: list[str], day: str = "searchDate", fare: s
         day,
         F.lag("__day_last", 1).over(by_day).alias("__prev_day_last"),
         F.lag(F.lit(True), 1, False).over(by_day).alias("__has_prev_day"),
+        F.lag(day, 1).over(by_day).alias("__prev_day"),
     )
     out = groups.join(days, on=[*keys, day], how="inner")
     return out.select(
@@ -85,6 +86,7 @@ def fare_groups(df: DataFrame, keys: list[str], day: str = "searchDate", fare: s
             "previous_value"
         ),
         F.when(F.col("__first_in_day"), F.col("__has_prev_day")).otherwise(F.lit(True)).alias("has_previous"),
+        F.when(F.col("__first_in_day"), F.col("__prev_day")).otherwise(F.col(day)).alias("previous_day"),
     )
 
 
