@@ -321,3 +321,62 @@ def short_connection_itineraries(spark: SparkSession, data_dir: str) -> DataFram
 
 def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.route_paths(_cleaned(spark, data_dir))
+
+
+# Incremental updates -------------------------------------------------------
+
+
+def _model_with_updates(spark: SparkSession, data_dir: str, segments: bool = True) -> str:
+    """Build the model from raw rows, then apply the update feed twice as one batch."""
+    from skyfare.plans.updates import apply_update_batch
+    from skyfare.sources.tables import read_fare_updates
+
+    db = _built_model(spark, data_dir) if segments else _fact_only_model(spark, data_dir)
+    updates = read_fare_updates(spark, data_dir)
+    for _ in range(2):
+        apply_update_batch(spark, db, updates, "fare_updates", new_folder(spark, "batch"), segments=segments)
+    return db
+
+
+def _fact_only_model(spark: SparkSession, data_dir: str) -> str:
+    db = fresh_database(spark)
+    names = model.model_names(db)
+    replace_table(_cleaned(spark, data_dir), names["cleaned"])
+    replace_table(model.itinerary_fact(spark.table(names["cleaned"])), names["fact"])
+    return db
+
+
+def dedupe_fare_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update feed with redelivered messages removed."""
+    from skyfare.plans.updates import dedupe_fare_updates as dedupe
+    from skyfare.sources.tables import read_fare_updates
+
+    return dedupe(read_fare_updates(spark, data_dir))
+
+
+def upsert_fare_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table after merging the update feed (applied twice, changing nothing the second time)."""
+    from skyfare.plans.updates import stored_fact
+
+    return stored_fact(spark, _model_with_updates(spark, data_dir, segments=False))
+
+
+def upsert_segment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored segment table after merging the update feed."""
+    from skyfare.schema import SEGMENT_COLUMNS
+
+    db = _model_with_updates(spark, data_dir)
+    return spark.table(model.model_names(db)["segments"]).select(*SEGMENT_COLUMNS)
+
+
+def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inventory after merging the update feed; the views read the merged tables."""
+    return model.model_inventory(spark, _model_with_updates(spark, data_dir))
+
+
+def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table stored with one folder per flight date, read back."""
+    from skyfare.plans.updates import partitioned_fact_write as write_partitioned
+
+    db = fresh_database(spark)
+    return write_partitioned(_fact(spark, data_dir), f"{db}.itineraries_fact_by_date")

@@ -56,17 +56,28 @@ def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = No
     had_old = table_exists(spark, table)
     if had_old:
         spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(retired)}")
+        if _is_partitioned(spark, retired):
+            # Re-point the retired table's partitions at its moved folder, so
+            # dropping it later cannot touch the folder the new table takes.
+            spark.sql(f"ALTER TABLE {quote(retired)} RECOVER PARTITIONS")
     try:
         spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(table)}")
     except Exception:
         if had_old:
             spark.sql(f"ALTER TABLE {quote(retired)} RENAME TO {quote(table)}")
         raise
+    if partition_by:
+        # A rename moves the folder but leaves partition entries at the old place.
+        spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
     if had_old:
         spark.sql(f"DROP TABLE IF EXISTS {quote(retired)}")
     return spark.table(table)
 
 
+def _is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(table))
+
+
 def replace_view(spark: SparkSession, view: str, sql_text: str) -> DataFrame:
     """Publish a permanent view; it reads the current tables on every query."""
     spark.sql(f"CREATE OR REPLACE VIEW {quote(view)} AS {sql_text}")
