@@ -380,3 +380,42 @@ def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
     db = fresh_database(spark)
     return write_partitioned(_fact(spark, data_dir), f"{db}.itineraries_fact_by_date")
+
+
+# Estimates and the airport network -------------------------------------------
+
+
+def approx_distinct_legs_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyfare.plans.estimates import approx_distinct_legs_per_route as run
+
+    return run(_raw(spark, data_dir))
+
+
+def approx_fare_quantiles_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyfare.plans.estimates import approx_fare_quantiles_per_route as run
+
+    return run(_fact(spark, data_dir))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyfare.plans.estimates import approx_top_routes as run
+
+    return run(_raw(spark, data_dir))
+
+
+def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyfare.plans.network import airport_components as run
+
+    return run(_segments(spark, data_dir))
+
+
+def min_hops_between_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyfare.plans.network import min_hops_between_airports as run
+
+    return run(_segments(spark, data_dir))
+
+
+def airport_connectivity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyfare.plans.network import airport_connectivity_rank as run
+
+    return run(_segments(spark, data_dir))
