@@ -419,3 +419,140 @@ def airport_connectivity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     from skyfare.plans.network import airport_connectivity_rank as run
 
     return run(_segments(spark, data_dir))
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def _feed_in_two_deliveries(spark: SparkSession, data_dir: str, run_phase) -> None:
+    """Stage the update feed in delivery order in two parts, running the stream after each.
+
+    The stream stops after the first part and restarts from its checkpoint
+    for the second.
+    """
+    from skyfare.sources.tables import read_fare_updates
+    from skyfare.streaming.feed import arrival_days, stage_feed_days
+
+    updates = read_fare_updates(spark, data_dir)
+    days = arrival_days(updates)
+    feed = new_folder(spark, "feed")
+    half = len(days) // 2
+    for part in (days[:half], days[half:]):
+        stage_feed_days(updates, feed, part)
+        run_phase(feed)
+
+
+def _stream_to_sink(spark: SparkSession, data_dir: str, build, keys: list[str] | None, output_mode: str) -> DataFrame:
+    from skyfare.streaming.fares import committed_writer, read_final, run_available
+    from skyfare.streaming.feed import read_feed_stream
+    from skyfare.streaming.sinks import CommittedBatches
+
+    sink = CommittedBatches(new_folder(spark, "stream-out"))
+    checkpoint = new_folder(spark, "stream-checkpoint")
+
+    def run_phase(feed: str) -> None:
+        run_available(build(read_feed_stream(spark, feed)), checkpoint, committed_writer(sink), output_mode)
+
+    _feed_in_two_deliveries(spark, data_dir, run_phase)
+    return read_final(spark, sink, keys)
+
+
+def streaming_latest_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest fare of every itinerary, kept as streaming state across a stop and restart."""
+    from skyfare.streaming.fares import STREAM_KEY, latest_fare_stream
+
+    return _stream_to_sink(spark, data_dir, latest_fare_stream, STREAM_KEY, "update")
+
+
+def streaming_hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per arrival hour and route from the update stream."""
+    from skyfare.streaming.fares import hourly_update_counts_stream
+
+    return _stream_to_sink(
+        spark, data_dir, hourly_update_counts_stream, ["window_start", "startingAirport", "destinationAirport"], "update"
+    )
+
+
+def streaming_daily_fares_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fares per route, leaving out messages more than two days late."""
+    from skyfare.streaming.fares import daily_fares_late_cutoff_stream
+
+    return _stream_to_sink(
+        spark, data_dir, daily_fares_late_cutoff_stream, ["searchDate", "startingAirport", "destinationAirport"], "update"
+    )
+
+
+def streaming_fare_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for streamed fares below the previous fare of the same itinerary."""
+    from skyfare.streaming.fares import fare_drop_alerts_stream
+
+    return _stream_to_sink(spark, data_dir, fare_drop_alerts_stream, None, "append")
+
+
+def streaming_watermark_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily windowed fare counts, dropping messages behind the event-time watermark."""
+    from skyfare.streaming.fares import run_available, watermarked_daily_counts_stream
+    from skyfare.streaming.feed import read_feed_stream
+
+    out = new_folder(spark, "stream-out")
+    checkpoint = new_folder(spark, "stream-checkpoint")
+
+    def run_phase(feed: str) -> None:
+        stream = watermarked_daily_counts_stream(read_feed_stream(spark, feed))
+        run_available(stream, checkpoint, output_mode="append", file_sink=(out, []))
+
+    _feed_in_two_deliveries(spark, data_dir, run_phase)
+    return spark.read.parquet(out)
+
+
+def streaming_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table after merging the update stream batch by batch across a restart."""
+    from skyfare.plans.updates import apply_update_batch, stored_fact
+    from skyfare.streaming.fares import run_available
+    from skyfare.streaming.feed import read_feed_stream
+
+    db = _fact_only_model(spark, data_dir)
+    checkpoint = new_folder(spark, "stream-checkpoint")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        apply_update_batch(spark, db, batch, f"stream-{batch_id}", new_folder(spark, "batch"), segments=False)
+
+    def run_phase(feed: str) -> None:
+        run_available(read_feed_stream(spark, feed), checkpoint, merge, "append")
+
+    _feed_in_two_deliveries(spark, data_dir, run_phase)
+    return stored_fact(spark, db)
+
+
+def _landed_raw(spark: SparkSession, output: str) -> DataFrame:
+    from skyfare.plans.ingest import landed_rows
+
+    return landed_rows(spark.read.parquet(output)).select(*RAW_COLUMNS)
+
+
+def streaming_csv_ingest_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract files landed as they appear, in two deliveries with a restart between."""
+    from pyspark.sql import functions as F
+
+    from skyfare.streaming.ingest import csv_landing_stream, land_all_available
+
+    lines = read_csv_lines(spark, data_dir)
+    files = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    landing, output, checkpoint = (new_folder(spark, p) for p in ("landing", "landed", "landing-checkpoint"))
+    half = max(1, len(files) // 2)
+    for part in (files[:half], files[half:]):
+        if part:
+            write_csv_files(lines.filter(F.col("source_file").isin(part)), landing)
+        land_all_available(csv_landing_stream(spark, landing), output, checkpoint)
+    return _landed_raw(spark, output)
+
+
+def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ingest stopped after its first committed batch and restarted with the same arguments."""
+    from skyfare.streaming.ingest import csv_landing_stream, land_all_available, land_until_first_batch
+
+    landing, output, checkpoint = (new_folder(spark, p) for p in ("landing", "landed", "landing-checkpoint"))
+    write_csv_files(read_csv_lines(spark, data_dir), landing)
+    land_until_first_batch(csv_landing_stream(spark, landing, files_per_batch=1), output, checkpoint)
+    land_all_available(csv_landing_stream(spark, landing, files_per_batch=1), output, checkpoint)
+    return _landed_raw(spark, output)
