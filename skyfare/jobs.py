@@ -556,3 +556,27 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     land_until_first_batch(csv_landing_stream(spark, landing, files_per_batch=1), output, checkpoint)
     land_all_available(csv_landing_stream(spark, landing, files_per_batch=1), output, checkpoint)
     return _landed_raw(spark, output)
+
+
+# Models ------------------------------------------------------------------------
+
+
+def fare_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare predictions for the last two weeks of observations from a model trained on the rest."""
+    from skyfare.plans.learning import fare_prediction_model as train_and_score
+
+    return train_and_score(_cleaned(spark, data_dir), new_folder(spark, "fare-model"))
+
+
+def price_drop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that the next observed fare of an itinerary is lower, for the last two weeks."""
+    from skyfare.plans.learning import price_drop_classifier as train_and_score
+
+    return train_and_score(_cleaned(spark, data_dir), new_folder(spark, "drop-model"))
+
+
+def route_fare_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes grouped into clusters of similar fare level, distance and stops."""
+    from skyfare.plans.learning import route_fare_clusters as cluster
+
+    return cluster(_cleaned(spark, data_dir), new_folder(spark, "route-clusters"))
