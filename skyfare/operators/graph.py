@@ -69,12 +69,22 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 200
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_rounds: int = 400,
+    rounds_per_check: int = 10,
 ) -> DataFrame:
     """(node, score): the damped random-walk rank over weighted directed edges (src, dst, weight).
 
-    Nodes without out-edges spread their rank evenly over all nodes. Scores
-    sum to 1. Rounds stop when the total change falls below ``tolerance``.
+    Nodes without out-edges spread their rank evenly over all nodes, and
+    scores sum to 1. With an even teleport that rank is the solution of
+    x = (1 - damping) / N + damping * inflow(x), where rank reaching a node
+    without out-edges simply leaves, scaled to sum to 1: both solve the same
+    linear system up to a constant factor. So a round is one join and one
+    aggregation, with no global sum; lineage is cut and the total change
+    read every ``rounds_per_check`` rounds, stopping once it falls below
+    ``tolerance``, and the scores are scaled once at the end.
     """
     nodes = (
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
@@ -84,29 +94,29 @@ def weighted_pagerank(
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
     )
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    no_inflow = nodes.select("node", F.lit(0.0).alias("share"))
+    teleport = (1.0 - damping) / n
     ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_rounds):
-        flows = (
-            transitions.join(ranks.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        )
-        dangling = (
-            ranks.join(has_out, "node", "left").filter(F.col("has_out").isNull()).agg(F.sum("score")).first()[0]
-        ) or 0.0
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = (
-            nodes.join(flows, "node", "left")
-            .select("node", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"))
-            .checkpoint()
-        )
+    done = 0
+    while done < max_rounds:
+        checked = ranks
+        for _ in range(min(rounds_per_check, max_rounds - done)):
+            shares = transitions.join(ranks.withColumnRenamed("node", "src"), "src").select(
+                F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("share")
+            )
+            ranks = (
+                shares.unionByName(no_inflow)
+                .groupBy("node")
+                .agg((F.lit(teleport) + damping * F.sum("share")).alias("score"))
+            )
+            done += 1
+        ranks = ranks.checkpoint()
         delta = (
-            updated.join(ranks.withColumnRenamed("score", "old"), "node")
+            ranks.join(checked.withColumnRenamed("score", "old"), "node")
             .agg(F.sum(F.abs(F.col("score") - F.col("old"))))
             .first()[0]
         )
-        ranks = updated
         if delta is not None and delta < tolerance:
             break
-    return ranks
+    total = ranks.agg(F.sum("score")).first()[0]
+    return ranks.select("node", (F.col("score") / F.lit(total)).alias("score"))
