@@ -44,9 +44,17 @@ def run_available(
         raise query.exception()
 
 
-def distinct_messages(stream: DataFrame) -> DataFrame:
-    """Each update_id once, however often it is redelivered."""
-    return stream.dropDuplicates(["update_id"])
+def distinct_messages(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each update_id once, however often it is redelivered.
+
+    By default every id ever seen stays in the state store, which is exact
+    for any redelivery delay. Where the feed guarantees copies arrive within
+    a known delay, ``redelivery_window`` (for example ``"1 day"``) keeps ids
+    only that long past the arrival-time watermark, bounding the state.
+    """
+    if redelivery_window is None:
+        return stream.dropDuplicates(["update_id"])
+    return stream.withWatermark("arrival_ts", redelivery_window).dropDuplicatesWithinWatermark(["update_id"])
 
 
 def latest_fare_stream(stream: DataFrame) -> DataFrame:
@@ -120,26 +128,27 @@ _STATE_SCHEMA = "arrival_ts timestamp, update_id long, totalFare double"
 
 def _alerts_for_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Alerts of one itinerary key in one micro-batch; the state holds its last message so far."""
-    frame = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_ts", "update_id"])
-    prev = state.get[2] if state.exists else None
-    out = []
-    for row in frame.itertuples(index=False):
-        if prev is not None and row.totalFare < prev:
-            out.append((row.update_id, *key, row.totalFare, prev, prev - row.totalFare))
-        prev = row.totalFare
+    frame = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_ts", "update_id"], kind="stable")
+    previous = frame["totalFare"].shift(1)
+    if state.exists:
+        previous.iloc[0] = state.get[2]
+    drops = frame[previous.notna() & (frame["totalFare"] < previous)]
+    prev = previous[drops.index]
     last = frame.iloc[-1]
     state.update((last["arrival_ts"], int(last["update_id"]), float(last["totalFare"])))
-    columns = [
-        "update_id",
-        "legId",
-        "flightDate",
-        "startingAirport",
-        "destinationAirport",
-        "totalFare",
-        "previous_total_fare",
-        "drop_amount",
-    ]
-    yield pd.DataFrame(out, columns=columns)
+    legId, flightDate, startingAirport, destinationAirport = key
+    yield pd.DataFrame(
+        {
+            "update_id": drops["update_id"].astype("int64"),
+            "legId": legId,
+            "flightDate": flightDate,
+            "startingAirport": startingAirport,
+            "destinationAirport": destinationAirport,
+            "totalFare": drops["totalFare"].astype("float64"),
+            "previous_total_fare": prev.astype("float64"),
+            "drop_amount": (prev - drops["totalFare"]).astype("float64"),
+        }
+    )
 
 
 def fare_drop_alerts_stream(stream: DataFrame) -> DataFrame:
