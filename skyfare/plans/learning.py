@@ -44,6 +44,7 @@ def observation_features(cleaned: DataFrame) -> DataFrame:
 
     rows = cleaned.filter(F.col("totalFare").isNotNull()).select(
         itinerary_sk().alias("itinerary_sk"),
+        F.xxhash64(*cleaned.columns).alias("row_id"),
         *ITINERARY_KEY,
         "searchDate",
         "totalFare",
@@ -110,23 +111,29 @@ def next_fare_labels(rows: DataFrame) -> DataFrame:
 
     Within a day fares are ascending, so only the day's last row (a row with
     its highest fare) can be followed by a cheaper one: the next day's lowest.
-    The day's figures come from a partial aggregation and a window over one
-    row per key and day; rows without a next observation are dropped.
+    The day's figures, including which row comes last, come from a partial
+    aggregation to one row per key and day, and only those rows are
+    windowed; a hot itinerary never lands in one task. Rows without a next
+    observation are dropped.
     """
     days = rows.groupBy(*ITINERARY_KEY, "searchDate").agg(
-        F.min("totalFare").alias("day_min"), F.max("totalFare").alias("day_max")
+        F.min("totalFare").alias("day_min"),
+        F.max("totalFare").alias("day_max"),
+        F.max(F.struct("totalFare", "seats", "row_id")).alias("__top"),
     )
     w = Window.partitionBy(*ITINERARY_KEY).orderBy("searchDate")
     days = days.withColumn("next_day_min", F.lead("day_min", 1).over(w))
-    in_day = Window.partitionBy(*ITINERARY_KEY, "searchDate").orderBy(
-        F.col("totalFare").desc(), F.col("seats").desc(), F.col("itinerary_sk")
+    last = (
+        (F.col("__top.totalFare") == F.col("totalFare"))
+        & (F.col("__top.seats") == F.col("seats"))
+        & (F.col("__top.row_id") == F.col("row_id"))
     )
-    ranked = rows.join(days, [*ITINERARY_KEY, "searchDate"]).withColumn("__last", F.row_number().over(in_day) == 1)
+    ranked = rows.join(days, [*ITINERARY_KEY, "searchDate"]).withColumn("__last", last)
     labelled = ranked.withColumn(
         "label",
         F.when(~F.col("__last"), F.lit(0)).when(F.col("next_day_min").isNotNull(), (F.col("next_day_min") < F.col("totalFare")).cast("int")),
     )
-    return labelled.filter(F.col("label").isNotNull()).drop("__last")
+    return labelled.filter(F.col("label").isNotNull()).drop("__last", "__top")
 
 
 def price_drop_classifier(cleaned: DataFrame, model_path: str) -> DataFrame:
