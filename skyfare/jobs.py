@@ -219,6 +219,10 @@ def first_and_latest_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.first_and_latest_fare(_fact(spark, data_dir))
 
 
+def fare_drop_by_booking_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fares.fare_drop_by_booking_window(_fact(spark, data_dir))
+
+
 def fare_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.fare_change_events(_fact(spark, data_dir))
 
@@ -303,6 +307,10 @@ def airline_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.airline_segment_share(_segments(spark, data_dir))
 
 
+def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_reports.route_competition(_segments(spark, data_dir))
+
+
 def airline_fare_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.airline_fare_ranking(_cleaned(spark, data_dir))
 

@@ -125,6 +125,29 @@ def first_and_latest_fare(fact: DataFrame) -> DataFrame:
     )
 
 
+def fare_drop_by_booking_window(fact: DataFrame) -> DataFrame:
+    """Share of itineraries whose latest daily fare is below their first, per route and booking window.
+
+    The booking window is the days from an itinerary's first search day to its
+    flight date. Only itineraries priced on their first and latest day, over at
+    least two search days, are counted. The per-itinerary step is the
+    first-and-latest reduction; the route step is a small partial aggregation.
+    """
+    per_key = first_and_latest_fare(fact).filter(
+        (F.col("search_days") >= 2) & F.col("first_fare").isNotNull() & F.col("latest_fare").isNotNull()
+    )
+    dropped = F.col("latest_fare") < F.col("first_fare")
+    return per_key.groupBy(
+        *ROUTE, F.datediff("flightDate", "first_search_date").alias("days_ahead_at_first_search")
+    ).agg(
+        F.count(F.lit(1)).alias("itineraries"),
+        F.count_if(dropped).alias("dropped"),
+        F.count_if(F.col("latest_fare") > F.col("first_fare")).alias("rose"),
+        (F.count_if(dropped) / F.count(F.lit(1))).alias("drop_share"),
+        F.avg(F.when(dropped, F.col("first_fare") - F.col("latest_fare"))).alias("avg_drop"),
+    )
+
+
 def fare_validity_ranges(fact: DataFrame) -> DataFrame:
     """Slowly-changing ranges: one row per run of consecutive priced days with equal daily fare."""
     daily = daily_fares(fact, KEY).filter(F.col("day_min_fare").isNotNull())

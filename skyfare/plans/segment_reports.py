@@ -58,6 +58,22 @@ def airline_segment_share(segments: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("segments") / total)
 
 
+def route_competition(segments: DataFrame) -> DataFrame:
+    """Carriers and legs competing on each itinerary route and flight date.
+
+    A carrier competes on a route and day when it flies any segment of a leg
+    offered there. Distinct counts are planned by Spark as a partial
+    aggregation on (route, day, value) first, so a hot route's rows spread
+    over tasks by carrier and leg before the final merge.
+    """
+    carrier = F.when(F.col("segmentAirlineCode") != "", F.col("segmentAirlineCode"))
+    return segments.groupBy(*ROUTE, "flightDate").agg(
+        F.count_distinct(carrier).alias("carriers"),
+        F.count_distinct("legId").alias("legs"),
+        F.count(F.lit(1)).alias("segments"),
+    )
+
+
 def airline_fare_ranking(cleaned: DataFrame) -> DataFrame:
     """Carriers of each route (first segment's carrier) ranked by average fare, 1 the cheapest."""
     carrier = F.get(split_packed("segmentsAirlineCode"), F.lit(0))
