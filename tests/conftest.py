@@ -34,6 +34,12 @@ def sf0001(data_root: Path) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root: Path) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

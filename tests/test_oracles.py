@@ -15,3 +15,11 @@ def test_query_matches_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert df.columns == expected_cols
     assert_same(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("name", sql_names())
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
+    expected_cols, expected = duckdb_rows(sql_text(name), odd_dir)
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert df.columns == expected_cols
+    assert_same(spark_rows(df), expected)
