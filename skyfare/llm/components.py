@@ -1,0 +1,47 @@
+"""Connected components of large sparse graphs in a logarithmic number of rounds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the undirected ``edges`` (src, dst); component is its smallest node.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours to the smallest node it knows, then its smaller ones. Long
+    chains fold up, so rounds grow with the logarithm of their length. Hot
+    nodes are pre-aggregated by a partial ``min`` and joined back, which
+    adaptive execution can split. Self-loops and repeated edges are harmless;
+    no edges give no rows.
+    """
+    current = _larger_first(edges).distinct().checkpoint()
+    seen = None
+    while True:
+        mark = current.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == seen:
+            break
+        seen = mark
+        current = _small_star(_large_star(current)).checkpoint()
+    leaves = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return leaves.unionByName(roots)
+
+
+def _larger_first(edges: DataFrame) -> DataFrame:
+    return edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+    return both.where("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(lowest.select("src", F.col("low").alias("dst"))).where("src <> dst").distinct()

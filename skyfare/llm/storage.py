@@ -1,0 +1,14 @@
+"""Intermediate tables that several later steps read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from skyfare import workspace
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back, so that lost executors cost no recomputation."""
+    folder = workspace.new_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
