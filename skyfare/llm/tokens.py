@@ -21,17 +21,21 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyfare.llm.shingles import mix
+
 #: White space as in the Unicode property of that name.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: Contractions, then words, numbers and other signs with one leading space, then white space.
 _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-#: Words whose tokens a task remembers, and characters above which a text is cut into words lazily.
-REMEMBERED_WORDS = 500_000
-LONG_TEXT = 1_000_000
+#: Pieces of text whose tokens a task remembers, and characters of text that it cuts up at a time.
+REMEMBERED_PIECES = 400_000
+BATCH_CHARS = 1_000_000
 #: Tokens decoded at a time.
 DECODED_TOKENS = 1 << 16
+#: Stands for the place in the merge list of pairs that never merge.
+NEVER = 1 << 30
 
 
 def _byte_letters() -> dict[str, int]:
@@ -66,30 +70,87 @@ class Vocabulary:
         return file["model"]["vocab"], merges, {t["content"]: t["id"] for t in file["added_tokens"]}
 
     @cached_property
-    def token_bytes(self) -> dict[int, bytes]:
+    def token_bytes(self) -> list[bytes]:
+        """Bytes of each token id."""
         letters, (tokens, _, special) = _byte_letters(), self._parts
-        return {i: bytes(letters[c] for c in t) for t, i in tokens.items()} | {i: t.encode() for t, i in special.items()}
+        found = {i: bytes(letters[c] for c in t) for t, i in tokens.items()} | {i: t.encode() for t, i in special.items()}
+        return [found.get(i, b"") for i in range(max(found, default=-1) + 1)]
 
     @cached_property
     def special(self) -> dict[str, int]:
         return self._parts[2]
 
     @cached_property
-    def of_byte(self) -> list[int]:
+    def of_byte(self) -> np.ndarray:
         tokens = self._parts[0]
-        return [tokens[c] for c, _ in sorted(_byte_letters().items(), key=lambda x: x[1])]
+        return np.array([tokens[c] for c, _ in sorted(_byte_letters().items(), key=lambda x: x[1])], np.int64)
 
     @cached_property
-    def places(self) -> dict[tuple[int, int], int]:
-        """Place in the merge list by the pair that merges."""
-        tokens, merges, _ = self._parts
-        return {(tokens[a], tokens[b]): n for n, (a, b) in enumerate(merges)}
+    def _pairs(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.uint64]]]:
+        """Token that each merge makes, and hash tables from pairs of tokens to their place in the merge list.
 
-    @cached_property
-    def results(self) -> list[int]:
-        """Token that each merge of the list makes."""
+        Pairs that find their slot taken go to the next table.
+        """
         tokens, merges, _ = self._parts
-        return [tokens[a + b] for a, b in merges]
+        pairs = np.array([(tokens[a] << 32) | tokens[b] for a, b in merges] or [-1], np.int64)
+        places, tables = np.arange(len(pairs), dtype=np.int32), []
+        while len(pairs):
+            factor = mix(np.array([len(tables) + 1], np.uint64))[0] | np.uint64(1)
+            slots = (pairs.view(np.uint64) * factor) >> np.uint64(44)
+            keys, values = np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, np.int32)
+            keys[slots], values[slots] = pairs, places
+            tables.append((keys, values, factor))
+            left = keys[slots] != pairs
+            pairs, places = pairs[left], places[left]
+        return np.array([tokens[a + b] for a, b in merges] or [0], np.int64), tables
+
+    def _places(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place in the merge list of pairs of tokens, or NEVER."""
+        pairs = (left << 32) | right
+        found = np.full(len(pairs), NEVER, np.int64)
+        for keys, values, factor in self._pairs[1]:
+            slots = (pairs.view(np.uint64) * factor) >> np.uint64(44)
+            np.copyto(found, values[slots], where=keys[slots] == pairs)
+        return found
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Packed tokens of each word: the earliest merge of the list that fits, leftmost first, until none does.
+
+        All words take one merge at a time together.
+        """
+        sizes = np.array([len(w) for w in words], np.int64)
+        ids = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), sizes)
+        place = np.full(len(ids), NEVER, np.int64)
+        inner = np.flatnonzero(word[:-1] == word[1:])
+        place[inner] = self._places(ids[inner], ids[inner + 1])
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            first = np.minimum.reduceat((place << 32) | np.arange(len(ids)), starts)
+            at = first & 0xFFFFFFFF
+            goes_on = (first >> 32) < NEVER
+            if not goes_on.all():
+                stays = np.repeat(goes_on, np.diff(starts, append=len(ids)))
+                done.append((word[~stays], ids[~stays]))
+                at = (np.cumsum(stays) - 1)[at[goes_on]]
+                ids, word, place = ids[stays], word[stays], place[stays]
+            ids[at] = self._pairs[0][place[at]]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            at = at - np.arange(len(at))  # one token has gone from each word before
+            ids, word, place = ids[kept], word[kept], place[kept]
+            for i in (at - 1, at):
+                i = i[(i >= 0) & (i + 1 < len(ids))]
+                same = word[i] == word[i + 1]
+                place[i] = NEVER
+                place[i[same]] = self._places(ids[i[same]], ids[i[same] + 1])
+            place[at[at == len(ids) - 1]] = NEVER
+        order = np.argsort(np.concatenate([w for w, _ in done] or [word]), kind="stable")
+        packed = np.concatenate([i for _, i in done] or [ids])[order].astype("<u4").tobytes()
+        counts = np.bincount(np.concatenate([w for w, _ in done] or [word]), minlength=len(words))
+        ends = 4 * np.cumsum(counts)
+        return [packed[b - 4 * n : b] for b, n in zip(ends.tolist(), counts.tolist())]
 
     @cached_property
     def buffer_bytes(self) -> int:
@@ -101,19 +162,24 @@ class Vocabulary:
         return lookahead(self._parts[1])
 
 
-class _WordTokens(dict):
-    """Packed tokens by word, computed when first asked for; forgets all when it is full."""
+#: What follows a space, or in a tuple what does not.
+type Piece = str | tuple[str]
 
-    def __init__(self, encode):
-        self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = np.fromiter(self.encode(word.encode()), "<u4").tobytes()
-        if len(word) < 64:
-            self[word] = found
-        return found
+def _pieces(text: str) -> list[Piece]:
+    """A text cut so that no word reaches over a cut: at single spaces, or into words where there are runs of them."""
+    first, *rest = text.split(" ")
+    return [(w,) for w in _WORD.findall(text)] if "" in rest else [(first,), *rest]
+
+
+def _words(piece: Piece) -> list[str]:
+    if isinstance(piece, tuple):
+        return _WORD.findall(piece[0])
+    if piece.isalpha():
+        return [" " + piece]
+    if piece[-1] in ",." and piece[:-1].isalpha():
+        return [" " + piece[:-1], piece[-1]]
+    return _WORD.findall(" " + piece)
 
 
 class Encoder:
@@ -121,54 +187,72 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words = _WordTokens(self.encode_word)
+        self.known: dict[Piece, bytes] = {}
         self.special = regex.compile("|".join(map(regex.escape, vocabulary.special)) or "(?!)")
 
-    def _merge(self, buffer: bytes) -> list[int]:
-        """Apply the earliest merge of the list that fits, leftmost first, until none does."""
-        place, results = self.vocabulary.places, self.vocabulary.results
-        none = len(results)
-        ids = [self.vocabulary.of_byte[b] for b in buffer]
-        places = [place.get(pair, none) for pair in zip(ids, ids[1:])]
-        while places and (first := min(places)) < none:
-            i = places.index(first)
-            ids[i : i + 2] = [results[first]]
-            del places[i]
-            if i:
-                places[i - 1] = place.get((ids[i - 1], ids[i]), none)
-            if i < len(places):
-                places[i] = place.get((ids[i], ids[i + 1]), none)
-        return ids
-
-    def encode_word(self, word: bytes) -> Iterator[int]:
-        """Token ids of one word, emitted as soon as they are final."""
+    def _learn(self, pieces: set[Piece]) -> None:
+        """Remember the packed tokens of pieces; forget the others first when there are too many."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        new = {p: _words(p) for p in pieces if p not in self.known}
+        words = list({w for some in new.values() for w in some})
+        data = [w.encode() for w in words]
+        short = [w if len(w) <= self.vocabulary.buffer_bytes else b"" for w in data]
+        packed = {w: ids or b"".join(self._stream(whole)) for w, whole, ids in zip(words, data, self.vocabulary.merge(short))}
+        self.known.update((p, b"".join([packed[w] for w in some])) for p, some in new.items())
+
+    def _stream(self, word: bytes) -> Iterator[bytes]:
+        """Packed tokens of a long word, emitted as soon as they are final."""
         v, at = self.vocabulary, 0
         while len(word) - at > v.buffer_bytes:
             final = v.buffer_bytes - v.lookahead
-            for token in self._merge(word[at : at + v.buffer_bytes]):
-                final -= len(v.token_bytes[token])
-                if final < 0:
-                    break
-                at += len(v.token_bytes[token])
-                yield token
-        yield from self._merge(word[at:])
+            ids = np.frombuffer(v.merge([word[at : at + v.buffer_bytes]])[0], np.uint32)
+            ends = np.cumsum([len(v.token_bytes[i]) for i in ids])
+            n = int(np.searchsorted(ends, final, side="right"))
+            yield ids[:n].tobytes()
+            at += int(ends[n - 1])
+        yield v.merge([word[at:]])[0]
+
+    def _pack(self, pieces: Iterable[Piece]) -> bytes:
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def _plain(self, text: str) -> bytes:
-        if len(text) < LONG_TEXT:
-            return b"".join(map(self.words.__getitem__, _WORD.findall(text)))
-        words = (m[0] for m in _WORD.finditer(text))
-        return b"".join(b"".join(map(self.words.__getitem__, some)) for some in batched(words, DECODED_TOKENS))
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        found = [m[0] for m in self.special.finditer(text)]
-        ids = [self.vocabulary.special[t].to_bytes(4, "little") for t in found]
+        """A long text, cut into words as they are needed."""
+        packed = []
+        for some in batched(((m[0],) for m in _WORD.finditer(text)), BATCH_CHARS // 8):
+            self._learn(set(some))
+            packed.append(self._pack(some))
+        return b"".join(packed)
+
+    def _any(self, text: str) -> bytes:
+        """A text that is long or names special tokens."""
+        ids = [self.vocabulary.special[m[0]].to_bytes(4, "little") for m in self.special.finditer(text)]
         plain = map(self._plain, self.special.split(text))
         return b"".join(chain([next(plain)], *zip(ids, plain)))
 
-
-def decode_packed(packed: bytes, token_bytes: dict[int, bytes]) -> str:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text; the words of many texts are merged together."""
+        waiting: list[list[Piece] | str] = []
+        size = 0
+        for text in texts:
+            text = text or ""
+            if len(text) < BATCH_CHARS and not self.special.search(text):
+                waiting.append(_pieces(text))
+                size += len(text)
+            else:
+                waiting.append(text)
+            if size >= BATCH_CHARS:
+                yield from self._finish(waiting)
+                waiting, size = [], 0
+        yield from self._finish(waiting)
+
+    def _finish(self, waiting: list[list[Piece] | str]) -> Iterator[bytes]:
+        self._learn(set().union(*(pieces for pieces in waiting if isinstance(pieces, list))))
+        plain = [self._pack(text) if isinstance(text, list) else text for text in waiting]
+        return (self._any(p) if isinstance(p, str) else p for p in plain)
+
+
+def decode_packed(packed: bytes, token_bytes: list[bytes]) -> str:
     """Text of packed token ids; bytes that are not UTF-8 become U+FFFD. Holds back only an unfinished character."""
     state = codecs.getincrementaldecoder("utf-8")("replace")
     ids = memoryview(packed).cast("I")
@@ -205,7 +289,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        return pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary())
+        return pa.array(encoder.encode(t.as_py() for t in texts), pa.binary())
 
     return encoded(text)
 
