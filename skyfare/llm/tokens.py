@@ -30,7 +30,7 @@ _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 #: Pieces of text whose tokens a task remembers, and characters of text that it cuts up at a time.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 500_000
 BATCH_CHARS = 1_000_000
 #: Tokens decoded at a time.
 DECODED_TOKENS = 1 << 16
@@ -291,7 +291,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
         encoder = _encoder(vocabulary)
         return pa.array(encoder.encode(t.as_py() for t in texts), pa.binary())
 
-    return encoded(text)
+    # So marked, it runs once however many columns use its result.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(packed: Column, vocabulary: Vocabulary) -> Column:
