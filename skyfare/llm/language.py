@@ -28,32 +28,32 @@ class LanguageModel:
     """Log frequencies per language (one column each) of words, and of n-grams by their length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, tuple[float, ...]]
+    grams: dict[str, tuple[float, ...]]
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> tuple[float, ...]:
         """Log frequencies of a known word, else the mean over its longest n-grams of which any is known."""
-        if word in self.words:
-            return self.words[word]
+        if known := self.words.get(word):
+            return known
         padded = f"<{word}>"
         for n in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in self.grams]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
+            grams = [self.grams.get(padded[i : i + n]) for i in range(len(padded) - n + 1)]
+            if found := [g for g in grams if g]:
+                return tuple(sum(x) / len(found) for x in zip(*found))
+        return (0.0,) * len(self.languages)
 
 
-def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
+def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, tuple[float, ...]]:
     """Log frequency per language of each unit of ``counts`` (unit, lang, n), with half a count added."""
     rows = counts.toPandas()
     table = np.full((rows["unit"].nunique(), len(languages)), 0.5)
     units, names = rows["unit"].factorize()
     table[units, rows["lang"].map(languages.index).to_numpy(int)] += rows["n"].to_numpy(float)
     logs = np.log(table / table.sum(axis=0))
-    return dict(zip(names, logs))
+    return dict(zip(names, map(tuple, logs.tolist())))
 
 
-def learn(labelled: DataFrame, texts_per_language: int = 3000, words_per_language: int = 50_000, grams_per_language: int = 50_000) -> LanguageModel:
+def learn(labelled: DataFrame, texts_per_language: int = 2000, words_per_language: int = 20_000, grams_per_language: int = 30_000) -> LanguageModel:
     """Fit on about ``texts_per_language`` whole texts of each language of ``labelled`` (doc_id, text, lang).
 
     Texts are chosen by a hash of their id; rows without text or language are
@@ -118,7 +118,8 @@ class _Scores(dict):
         if self.used == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         row = self.used
-        self.table[row, :-1] = sum(map(self.model.word_score, words))
+        scores = [self.model.word_score(w) for w in words]
+        self.table[row, :-1] = scores[0] if len(words) == 1 else np.sum(scores, axis=0)
         self.table[row, -1] = len(words)
         self.used += 1
         self[token] = row
