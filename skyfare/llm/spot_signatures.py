@@ -22,29 +22,42 @@ el los las del se por con una su para al lo como más o pero sus
 """.split()
 #: Content words in a chain.
 CHAIN_WORDS = 2
-#: A run of at least so many words without an anchor gives its single words as signatures.
-LONG_RUN = 12
+#: A stretch of at least so many characters without an anchor gives its single words as signatures.
+LONG_STRETCH = 80
 #: Most id ranges into which :func:`with_next` cuts a table.
 RANGES = 1000
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words, sorted by first letter so that most texts are told apart by one character."""
+    by_letter: dict[str, list[str]] = {}
+    for word in dict.fromkeys(words):
+        by_letter.setdefault(word[0], []).append(word[1:])
+    return "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
+
+
 def signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text as hashes; empty for a text without words or a null one.
 
-    Words are runs of letters and digits in lower case. Each anchor starts a
-    chain of the next content words, whatever anchors lie between them.
-    Lists and tables, which have long runs without an anchor, and texts
-    without any chain count by their single words.
+    Words are runs of letters and digits in lower case. Anchors cut the text
+    into stretches of content words; the first words of each stretch after an
+    anchor are its chain. Lists and tables, which have long stretches, and
+    texts without any chain count by their single words.
     """
-    anchor = f"(?:{'|'.join(dict.fromkeys(ANCHORS))}) "
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    chain = rf"(?<= )(?={anchor}((?:(?:{anchor})*+[^ ]++ ){{{CHAIN_WORDS}}}))"
-    chains = F.transform(F.regexp_extract_all(words, F.lit(chain), F.lit(1)), lambda c: F.regexp_replace(c, rf"\b{anchor}", ""))
-    runs = F.regexp_extract_all(words, F.lit(rf"(?<= )(?:(?!{anchor})[^ ]++ ){{{LONG_RUN},}}+"), F.lit(0))
-    single = lambda plain: F.filter(F.split(plain, " "), lambda w: w != "")
-    both = F.concat(chains, single(F.array_join(runs, "")))
-    marks = F.transform(F.array(both), lambda found: F.when(F.size(found) == 0, single(words)).otherwise(found))[0]
-    return F.array_sort(F.array_distinct(F.transform(marks, lambda m: F.xxhash64(m))))
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    words = F.concat(F.lit(" "), F.trim(plain), F.lit(" "))
+    marked = F.regexp_replace(words, rf"(?<= )(?:{_any_of(ANCHORS)}) ", "\n")
+    single = lambda some: F.filter(F.split(some, "[ \n]"), lambda w: w != "")
+
+    def marks(stretches: Column) -> Column:
+        chains = F.transform(F.slice(stretches, 2, F.size(stretches)), lambda s: F.substring_index(s, " ", CHAIN_WORDS))
+        chains = F.filter(chains, lambda c: c != "")
+        long = F.filter(stretches, lambda s: F.length(s) >= LONG_STRETCH)
+        return F.concat(chains, F.when(F.size(long) > 0, single(F.array_join(long, " "))).otherwise(F.array().cast("array<string>")))
+
+    found = F.transform(F.array(F.split(marked, "\n")), marks)[0]
+    found = F.transform(F.array(found), lambda m: F.when(F.size(m) == 0, single(words)).otherwise(m))[0]
+    return F.array_sort(F.array_distinct(F.transform(found, lambda m: F.xxhash64(m))))
 
 
 def fingerprint(marks: Column) -> Column:
