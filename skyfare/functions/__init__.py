@@ -2,18 +2,13 @@
 
 from skyfare.functions.dates import date_key, parse_date
 from skyfare.functions.durations import duration_minutes
-from skyfare.functions.flags import above, below, change_label, deal_flag
 from skyfare.functions.keys import child_key, itinerary_sk, surrogate_key
 from skyfare.functions.packed import element, split_packed, token_count
 from skyfare.functions.times import epoch_seconds_of_offset_time, integer_or_null
 
 __all__ = [
-    "above",
-    "below",
-    "change_label",
     "child_key",
     "date_key",
-    "deal_flag",
     "duration_minutes",
     "element",
     "epoch_seconds_of_offset_time",

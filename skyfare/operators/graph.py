@@ -8,6 +8,8 @@ driver only reads one number per round to decide whether to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): each node labelled with the smallest node of its connected component.
 
     Labels spread along edges in both directions; each round every node
@@ -25,7 +27,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     both = undirected(edges).checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    changes = True
+    while changes:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
         )
@@ -36,12 +39,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.col("component") != F.col("old")
         )
         labels = updated
-        if changed.limit(1).count() == 0:
-            break
+        changes = not changed.isEmpty()
     return labels
 
 
-def shortest_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shortest_hops(edges: DataFrame) -> DataFrame:
     """(origin, destination, hops): fewest directed edges from origin to each reachable other node.
 
     A breadth-first search from every origin at once: each round extends the
@@ -53,7 +55,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     )
     reached = frontier.withColumn("hops", F.lit(1)).checkpoint()
     frontier = reached.select("origin", "destination")
-    for hops in range(2, max_rounds + 2):
+    for hops in count(2):
         step = (
             frontier.join(out.withColumnRenamed("node", "destination"), "destination")
             .select("origin", F.col("next").alias("destination"))
@@ -61,7 +63,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .distinct()
         )
         fresh = step.join(reached.select("origin", "destination"), ["origin", "destination"], "left_anti").checkpoint()
-        if fresh.limit(1).count() == 0:
+        if fresh.isEmpty():
             break
         reached = reached.unionByName(fresh.withColumn("hops", F.lit(hops))).checkpoint()
         frontier = fresh
@@ -72,7 +74,6 @@ def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 400,
     rounds_per_check: int = 10,
 ) -> DataFrame:
     """(node, score): the damped random-walk rank over weighted directed edges (src, dst, weight).
@@ -95,12 +96,12 @@ def weighted_pagerank(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
     )
     no_inflow = nodes.select("node", F.lit(0.0).alias("share"))
-    teleport = (1.0 - damping) / n
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    done = 0
-    while done < max_rounds:
+    teleport = (1.0 - damping) / max(1, n)
+    ranks = nodes.withColumn("score", F.lit(1.0 / max(1, n))).checkpoint()
+    delta = None
+    while delta is None or delta >= tolerance:
         checked = ranks
-        for _ in range(min(rounds_per_check, max_rounds - done)):
+        for _ in range(rounds_per_check):
             shares = transitions.join(ranks.withColumnRenamed("node", "src"), "src").select(
                 F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("share")
             )
@@ -109,14 +110,11 @@ def weighted_pagerank(
                 .groupBy("node")
                 .agg((F.lit(teleport) + damping * F.sum("share")).alias("score"))
             )
-            done += 1
         ranks = ranks.checkpoint()
-        delta = (
+        delta = (  # 0 when there is no node
             ranks.join(checked.withColumnRenamed("score", "old"), "node")
             .agg(F.sum(F.abs(F.col("score") - F.col("old"))))
             .first()[0]
-        )
-        if delta is not None and delta < tolerance:
-            break
+        ) or 0.0
     total = ranks.agg(F.sum("score")).first()[0]
     return ranks.select("node", (F.col("score") / F.lit(total)).alias("score"))

@@ -1,38 +1,13 @@
-"""Row filters, de-duplication and grouped counts."""
+"""Row conditions."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def all_not_null(cols: list[str]) -> Column:
     """True when every named column is non-NULL."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-
-
-def require_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep rows where every named column is non-NULL (pushed to the scan where possible)."""
-    return df.filter(all_not_null(cols))
-
-
-def current_rows(df: DataFrame, flag: str = "is_current") -> DataFrame:
-    """Keep rows whose flag is true; NULL counts as false."""
-    return df.filter(F.col(flag))
-
-
-def group_count(df: DataFrame, keys: list[str | Column], name: str = "row_count") -> DataFrame:
-    """Rows per key. Partial counts are combined map-side, so a hot key costs one row per task."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def having_more_than(df: DataFrame, count_col: str, limit: int = 1) -> DataFrame:
-    """Keep groups counted more than ``limit`` times."""
-    return df.filter(F.col(count_col) > limit)
-
-
-def conditional_counts(df: DataFrame, keys: list[str], predicates: dict[str, Column]) -> DataFrame:
-    """Count rows matching each predicate, all in one aggregation pass; NULL does not match."""
-    return df.groupBy(*keys).agg(*[F.count_if(p).alias(n) for n, p in predicates.items()])

@@ -9,7 +9,7 @@ adaptive execution can split a hot key on the large side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,7 +29,7 @@ def flag_one_latest(
     """
     rank = F.struct(F.col(order), *[F.col(c) for c in identity if c != order])
     latest = df.groupBy(*keys).agg(F.max(rank).alias("__latest"))
-    joined = df.join(latest, on=keys, how="inner")
+    joined = df.join(latest, on=keys, how="left")  # left, so that Spark drops the join when the flag is unused
     return joined.withColumn(flag, rank.eqNullSafe(F.col("__latest"))).drop("__latest")
 
 
@@ -44,11 +44,6 @@ def daily_fares(df: DataFrame, keys: list[str], day: str = "searchDate", fare: s
     )
 
 
-def series_window(keys: list[str], *order: Column | str) -> Window:
-    """Window over a key's reduced rows in the given order."""
-    return Window.partitionBy(*keys).orderBy(*order)
-
-
 def fare_groups(df: DataFrame, keys: list[str], day: str = "searchDate", fare: str = "totalFare") -> DataFrame:
     """One row per key, day and fare value (NULL its own value), with the fare before it.
 
@@ -88,27 +83,3 @@ def fare_groups(df: DataFrame, keys: list[str], day: str = "searchDate", fare: s
         F.when(F.col("__first_in_day"), F.col("__has_prev_day")).otherwise(F.lit(True)).alias("has_previous"),
         F.when(F.col("__first_in_day"), F.col("__prev_day")).otherwise(F.col(day)).alias("previous_day"),
     )
-
-
-def day_series(df: DataFrame, keys: list[str], day: str = "searchDate", fare: str = "totalFare") -> DataFrame:
-    """One row per key and day with the day's fare figures and its place in the series.
-
-    Adds ``daily_fare`` (lowest non-NULL fare of the day), ``first_value``
-    (the series' first row's fare, ordering fares ascending with NULL first
-    within a day), ``previous_day_last`` (the last row of the previous day
-    in that order: its highest fare, NULL if it only had NULL fares),
-    ``previous_day`` and the day's position ``day_number`` from 1.
-    """
-    daily = daily_fares(df, keys, day, fare)
-    w = Window.partitionBy(*keys).orderBy(F.col(day).asc())
-    first_row_fare = F.when(~F.col("day_has_null_fare"), F.col("day_min_fare"))
-    return daily.select(
-        "*",
-        F.col("day_min_fare").alias("daily_fare"),
-        F.first(first_row_fare).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(
-            "first_value"
-        ),
-        F.lag("day_max_fare", 1).over(w).alias("previous_day_last"),
-        F.lag(day, 1).over(w).alias("previous_day"),
-        F.row_number().over(w).alias("day_number"),
-    )

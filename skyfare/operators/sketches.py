@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,35 +17,14 @@ def approx_quantiles(col: str, quantiles: list[float], accuracy: int = 10000) ->
     return F.percentile_approx(col, quantiles, accuracy)
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all and drop the rest."""
-    if len(counts) <= k:
-        return counts
-    ordered = sorted(counts.values(), reverse=True)
-    cut = ordered[k]
-    return {key: c - cut for key, c in counts.items() if c - cut > 0}
-
-
-def heavy_hitter_counts(df: DataFrame, keys: list[str], counters: int = 1000) -> DataFrame:
-    """Misra-Gries summaries of the key's frequencies, one per task, summed across tasks.
+def approx_most_frequent(df: DataFrame, keys: list[str], k: int, tracked: int = 10_000) -> DataFrame:
+    """(keys, estimate): the ``k`` most frequent keys (text columns) and about how many rows each has.
 
-    Each task keeps at most ``counters`` counters while it reads its rows
-    batch by batch, so its memory is bounded whatever the number of distinct
-    keys. Every summed estimate is at most the true count and undercounts by
-    at most N / (counters + 1), N being all rows. Summaries are combined by
-    an ordinary partial aggregation.
+    At most ``tracked`` keys are counted at a time, whatever the number of
+    distinct ones; an estimate is off by a few rows in ``tracked`` at most.
     """
-    schema = ", ".join(f"`{k}` string" for k in keys) + ", estimate long"
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for key, c in batch.groupby(keys, dropna=False).size().items():
-                key = key if isinstance(key, tuple) else (key,)
-                counts[key] = counts.get(key, 0) + int(c)
-            counts = _misra_gries(counts, counters)
-        rows = [(*key, c) for key, c in counts.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "estimate"])
-
-    partial = df.select(*[F.col(k).cast("string").alias(k) for k in keys]).mapInPandas(summarise, schema)
-    return partial.groupBy(*keys).agg(F.sum("estimate").cast("long").alias("estimate"))
+    item = F.to_json(F.struct(*keys))
+    found = df.agg(F.call_function("approx_top_k", item, F.lit(k), F.lit(tracked)).alias("found"))
+    schema = ", ".join(f"`{key}` string" for key in keys)
+    rows = found.select(F.inline("found")).select(F.from_json("item", schema).alias("key"), F.col("count").alias("estimate"))
+    return rows.select("key.*", F.col("estimate").cast("long").alias("estimate"))

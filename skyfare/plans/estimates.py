@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.operators.sketches import approx_distinct, approx_quantiles, heavy_hitter_counts
+from skyfare.operators.sketches import approx_distinct, approx_most_frequent, approx_quantiles
 from skyfare.schema import ROUTE
 
 
@@ -26,17 +26,13 @@ def approx_fare_quantiles_per_route(fact: DataFrame) -> DataFrame:
     return agg.select(*ROUTE, "fares_seen", F.col("__q")[0].alias("p50_fare"), F.col("__q")[1].alias("p90_fare"))
 
 
-def approx_top_routes(raw: DataFrame, report_share: float = 0.0075, counters: int = 1000) -> DataFrame:
+def approx_top_routes(raw: DataFrame, report_share: float = 0.0075) -> DataFrame:
     """Routes holding a large share of the raw rows, with estimated row counts.
 
-    Misra-Gries summaries undercount by at most N / (counters + 1). With
-    1000 counters that is under 0.1% of N, so reporting estimates of at
-    least 0.75% of N returns every route with 1% or more and none under
-    0.5%, each within 0.1% of N of its true count.
+    Estimates are within 0.1% of all rows, so reporting those of at least
+    0.75% returns every route with 1% or more and none under 0.5%.
     """
-    total = raw.agg(F.count(F.lit(1))).first()[0]
+    total = raw.count()
     routes = raw.filter(F.col("startingAirport").isNotNull() & F.col("destinationAirport").isNotNull())
-    est = heavy_hitter_counts(routes, ROUTE, counters=counters)
-    return est.filter(F.col("estimate") >= F.lit(report_share * total)).select(
-        *ROUTE, F.col("estimate").alias("approx_rows")
-    )
+    found = approx_most_frequent(routes, ROUTE, k=int(2 / report_share))
+    return found.filter(F.col("estimate") >= F.lit(report_share * total)).select(*ROUTE, F.col("estimate").alias("approx_rows"))

@@ -64,9 +64,9 @@ def observation_features(cleaned: DataFrame) -> DataFrame:
     return rows
 
 
-def split_by_recency(rows: DataFrame, days: int = 14) -> tuple[DataFrame, DataFrame]:
-    """Training rows and test rows: test rows were searched in the last ``days`` days before the newest."""
-    newest = rows.agg(F.max("searchDate")).first()[0]
+def split_by_recency(rows: DataFrame, observed: DataFrame, days: int = 14) -> tuple[DataFrame, DataFrame]:
+    """Training rows and test rows: test rows were searched in the last ``days`` days before the newest of ``observed``."""
+    newest = observed.agg(F.max("searchDate")).first()[0]
     cutoff = F.date_sub(F.lit(newest), days)
     return rows.filter(F.col("searchDate") <= cutoff), rows.filter(F.col("searchDate") > cutoff)
 
@@ -94,7 +94,7 @@ def _assembler(extra: list[str]) -> VectorAssembler:
 def fare_prediction_model(cleaned: DataFrame, model_path: str) -> DataFrame:
     """Train a fare regressor on older observations, save it, and predict the last two weeks."""
     rows = observation_features(cleaned)
-    train, test = split_by_recency(rows)
+    train, test = split_by_recency(rows, rows)
     train = with_route_levels(train, train)
     test = with_route_levels(train, test)
     carrier = StringIndexer(inputCol="carrier", outputCol="carrier_index", handleInvalid="keep")
@@ -114,7 +114,8 @@ def next_fare_labels(rows: DataFrame) -> DataFrame:
     The day's figures, including which row comes last, come from a partial
     aggregation to one row per key and day, and only those rows are
     windowed; a hot itinerary never lands in one task. Rows without a next
-    observation are dropped.
+    observation are dropped. The fares of earlier days come along: their
+    mean, their highest, the previous day's lowest, and their number.
     """
     days = rows.groupBy(*ITINERARY_KEY, "searchDate").agg(
         F.min("totalFare").alias("day_min"),
@@ -122,7 +123,14 @@ def next_fare_labels(rows: DataFrame) -> DataFrame:
         F.max(F.struct("totalFare", "seats", "row_id")).alias("__top"),
     )
     w = Window.partitionBy(*ITINERARY_KEY).orderBy("searchDate")
-    days = days.withColumn("next_day_min", F.lead("day_min", 1).over(w))
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumns({
+        "next_day_min": F.lead("day_min", 1).over(w),
+        "past_mean": F.avg((F.col("day_min") + F.col("day_max")) / 2).over(earlier),
+        "past_max": F.max("day_max").over(earlier),
+        "previous_day_min": F.lag("day_min", 1).over(w),
+        "days_seen": F.count(F.lit(1)).over(earlier).cast("double"),
+    })
     last = (
         (F.col("__top.totalFare") == F.col("totalFare"))
         & (F.col("__top.seats") == F.col("seats"))
@@ -139,13 +147,14 @@ def next_fare_labels(rows: DataFrame) -> DataFrame:
 def price_drop_classifier(cleaned: DataFrame, model_path: str) -> DataFrame:
     """Train a next-fare-drop classifier on older observations, save it, and score the last two weeks."""
     rows = observation_features(cleaned)
-    labelled = next_fare_labels(rows).withColumn(
-        "fare_vs_day_min", F.col("totalFare") - F.col("day_min")
-    ).withColumn("fare_vs_day_max", F.col("day_max") - F.col("totalFare"))
-    train, test = split_by_recency(labelled)
+    # Rows of a day come in order of fare, so its lowest fare is never later than the row itself; its highest is.
+    labelled = next_fare_labels(rows).withColumn("fare_vs_day_min", F.col("totalFare") - F.col("day_min"))
+    for past in ("past_mean", "past_max", "previous_day_min"):
+        labelled = labelled.withColumn(f"fare_vs_{past}", F.coalesce(F.col("totalFare") / F.col(past), F.lit(1.0)))
+    train, test = split_by_recency(labelled, rows)
     train = with_route_levels(train, train)
     test = with_route_levels(train, test)
-    extra = ["fare_vs_day_min", "fare_vs_day_max", "totalFare"]
+    extra = ["fare_vs_day_min", "fare_vs_past_mean", "fare_vs_past_max", "fare_vs_previous_day_min", "days_seen", "totalFare"]
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=7)
     model = Pipeline(stages=[_assembler(extra), gbt]).fit(train)
     model.write().overwrite().save(model_path)

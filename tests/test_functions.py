@@ -8,9 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfare.functions import (
-    change_label,
     date_key,
-    deal_flag,
     duration_minutes,
     element,
     epoch_seconds_of_offset_time,
@@ -85,7 +83,8 @@ def test_itinerary_sk_format(spark):
 @pytest.mark.parametrize(
     "text,minutes",
     [("PT5H59M", 359), ("P1DT2H", 1560), ("PT90M", 90), ("PT1H30M", 90), ("P1D", None), ("PT", None),
-     ("pt1h", None), ("PT1H 5M", None), (None, None), ("P0DT0M", 0)],
+     ("pt1h", None), ("PT1H 5M", None), (None, None), ("P0DT0M", 0),
+     ("PT99999999999999999999M", None)],
 )
 def test_duration_minutes(spark, text, minutes):
     assert one_column(spark, [text]).select(duration_minutes("v").alias("m")).first().m == minutes
@@ -100,13 +99,3 @@ def test_offset_time_names_instant(spark):
     assert got[2][0] is None
 
 
-def test_change_label_and_deal_flag_never_null(spark):
-    df = spark.createDataFrame(
-        [(200.0, None, 5), (250.0, 200.0, 5), (180.0, 200.0, None), (None, 200.0, 5), (200.0, 200.0, 9)],
-        "v double, p double, s long",
-    )
-    rows = df.select(
-        change_label(F.col("v"), F.col("p")).alias("c"), deal_flag(F.col("v"), F.col("p"), F.col("s")).alias("d")
-    ).collect()
-    assert [r.c for r in rows] == ["N/A", "HIGHER", "LOWER", "SAME", "SAME"]
-    assert [r.d for r in rows] == [False, False, False, False, False]

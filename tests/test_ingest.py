@@ -133,3 +133,20 @@ def _parses(line: str) -> bool:
         return True
     except ValueError:
         return False
+
+
+def test_blank_lines_are_quarantined_and_fail_a_strict_load(spark):
+    # Made up for the test: a header, one empty observation and a blank line.
+    texts = [",".join(RAW_COLUMNS), "abc" + "," * 26, "  "]
+    lines = spark.createDataFrame([(i, "f.csv", i + 1, t) for i, t in enumerate(texts)], "line_id long, source_file string, line_no long, line string")
+    work = new_folder(spark, "blank")
+    result = ingest.ingest_itineraries(spark, lines, work)
+    assert result.raw.count() == 1
+    assert [r.line_no for r in result.quarantine.collect()] == [3]
+    with pytest.raises(MalformedExtractError):
+        ingest.strict_scan(spark, f"{work}/files", f"{work}/strict")
+
+
+def test_booking_reports_do_not_join_for_the_unused_flag(spark, sf0001):
+    plan = jobs.booking_curve(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

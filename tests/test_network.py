@@ -8,7 +8,8 @@ from collections import Counter, defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
-from skyfare.operators.sketches import heavy_hitter_counts
+from skyfare.operators.graph import connected_components, shortest_hops
+from skyfare.operators.sketches import approx_most_frequent
 from skyfare.plans import estimates, model, network
 from skyfare.schema import ROUTE
 from skyfare.sources.tables import read_raw_itineraries
@@ -112,17 +113,18 @@ def test_rank_matches_power_iteration(segments, edge_counts):
     )
 
 
-def test_heavy_hitters_within_bound_on_skewed_keys(spark):
-    # Made-up keys: one key holds a third of the rows, many keys appear once, one key is NULL.
-    rows = [("HOT",)] * 3000 + [(f"K{i}",) for i in range(5000)] + [("WARM",)] * 900 + [(None,)] * 100
-    df = spark.createDataFrame(rows, "k string").repartition(7)
-    counters = 50
-    got = {r.k: r.estimate for r in heavy_hitter_counts(df, ["k"], counters=counters).collect()}
-    truth = Counter(k for (k,) in rows)
-    bound = len(rows) / (counters + 1)
-    for key in ("HOT", "WARM"):
-        assert truth[key] - bound <= got[key] <= truth[key]
-    assert all(0 < est <= truth[k] for k, est in got.items())
+def test_most_frequent_keys_and_a_key_with_quotes(spark):
+    keys = ['"hot", ' + chr(92)] * 500 + ["warm"] * 200 + [f"cold{i}" for i in range(300)]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = {r.k: r.estimate for r in approx_most_frequent(df, ["k"], k=2).collect()}
+    assert got == {'"hot", ' + chr(92): 500, "warm": 200}
+
+
+def test_components_and_hops_of_a_long_chain(spark):
+    chain = [(f"a{i:02d}", f"a{i + 1:02d}") for i in range(14)]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    assert {r.component for r in connected_components(edges).collect()} == {"a00"}
+    assert max(r.hops for r in shortest_hops(edges).collect()) == 14
 
 
 def test_top_routes_meet_the_share_promises(spark, sf001):
