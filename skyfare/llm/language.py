@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Longest character n-gram that stands in for an unseen word.
-LONGEST_GRAM = 5
-#: Tokens whose scores a task remembers.
-REMEMBERED_TOKENS = 300_000
+LONGEST_GRAM = 4
+#: Words whose scores a task remembers.
+REMEMBERED_WORDS = 150_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -96,7 +96,7 @@ def _most_frequent(counts: DataFrame, languages: list[str], most: int) -> DataFr
 
 
 class _Scores(dict):
-    """Row in a growing table of scores by token, computed when first asked for."""
+    """Row in a growing table of scores by word, computed when first asked for."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
@@ -107,31 +107,23 @@ class _Scores(dict):
 
     def clear(self) -> None:
         super().clear()
-        self.table = np.zeros((1024, len(self.model.languages) + 1))
-        self.used = 1  # row 0: tokens without letters
-
-    def __missing__(self, token: str) -> int:
-        words = _LETTERS.findall(token.lower())
-        if not words:
-            self[token] = 0
-            return 0
-        if self.used == len(self.table):
+        self.table = np.zeros((1024, len(self.model.languages)))
+
+    def __missing__(self, word: str) -> int:
+        row = len(self)
+        if row == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        row = self.used
-        scores = [self.model.word_score(w) for w in words]
-        self.table[row, :-1] = scores[0] if len(words) == 1 else np.sum(scores, axis=0)
-        self.table[row, -1] = len(words)
-        self.used += 1
-        self[token] = row
+        self.table[row] = self.model.word_score(word)
+        self[word] = row
         return row
 
-    def of(self, text: str) -> np.ndarray:
-        """Summed log frequencies per language, then the number of words."""
-        if len(self) > REMEMBERED_TOKENS:
+    def of(self, text: str) -> np.ndarray | None:
+        """Summed log frequencies per language; None for a text without letters."""
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        tokens = text.split()
-        rows = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
-        return self.table[rows].sum(axis=0)
+        words = _LETTERS.findall(text.lower())
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.table[rows].sum(axis=0) if words else None
 
 
 def predict(text: Column, model: LanguageModel) -> Column:
@@ -148,8 +140,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
         languages, found, chances = scores_of.model.languages, [], []
         for t in texts.to_pylist():
             scores = scores_of.of(t or "")
-            if scores[-1] and languages:
-                chance = np.exp(scores[:-1] - scores[:-1].max())
+            if scores is not None and languages:
+                chance = np.exp(scores - scores.max())
                 found.append(languages[int(chance.argmax())])
                 chances.append(float(chance.max() / chance.sum()))
             else:

@@ -30,7 +30,7 @@ _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 #: Pieces of text whose tokens a task remembers, and characters of text that it cuts up at a time.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
 BATCH_CHARS = 1_000_000
 #: Tokens decoded at a time.
 DECODED_TOKENS = 1 << 16
@@ -96,8 +96,8 @@ class Vocabulary:
         places, tables = np.arange(len(pairs), dtype=np.int32), []
         while len(pairs):
             factor = mix(np.array([len(tables) + 1], np.uint64))[0] | np.uint64(1)
-            slots = (pairs.view(np.uint64) * factor) >> np.uint64(44)
-            keys, values = np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, np.int32)
+            slots = (pairs.view(np.uint64) * factor) >> np.uint64(46)
+            keys, values = np.full(1 << 18, -1, np.int64), np.zeros(1 << 18, np.int32)
             keys[slots], values[slots] = pairs, places
             tables.append((keys, values, factor))
             left = keys[slots] != pairs
@@ -109,7 +109,7 @@ class Vocabulary:
         pairs = (left << 32) | right
         found = np.full(len(pairs), NEVER, np.int64)
         for keys, values, factor in self._pairs[1]:
-            slots = (pairs.view(np.uint64) * factor) >> np.uint64(44)
+            slots = (pairs.view(np.uint64) * factor) >> np.uint64(46)
             np.copyto(found, values[slots], where=keys[slots] == pairs)
         return found
 
