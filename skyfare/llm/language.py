@@ -138,8 +138,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang:string,score:double>")
     def predicted(texts: pa.Array) -> pa.Array:
         languages, found, chances = scores_of.model.languages, [], []
-        for t in texts.to_pylist():
-            scores = scores_of.of(t or "")
+        for t in texts:
+            scores = scores_of.of(t.as_py() or "")
             if scores is not None and languages:
                 chance = np.exp(scores - scores.max())
                 found.append(languages[int(chance.argmax())])

@@ -110,8 +110,8 @@ def blocking_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return _least_hash_keys(shingles) if len(shingles) else shingles
 
 
-def _utf8(texts: pa.Array) -> list[bytes | None]:
-    return texts.cast(pa.large_binary()).to_pylist()
+def _utf8(texts: pa.Array) -> Iterator[bytes | None]:
+    return (t.as_py() for t in texts.cast(pa.binary()))
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -78,7 +80,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def shingle_sets(texts: list[bytes | None], words: int):
+def shingle_sets(texts: Iterable[bytes | None], words: int):
     """For each text, the sorted distinct hashes of its ``words``-word shingles.
 
     A text with fewer words gives one shingle of all of them; a text without

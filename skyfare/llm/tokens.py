@@ -12,7 +12,7 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -58,14 +58,14 @@ class Vocabulary:
     """Merges, tokens and special tokens of a byte-level BPE vocabulary, read from the text of its JSON file."""
 
     def __init__(self, text: str):
-        self._text = text
+        self.text = text
 
     def __reduce__(self):
-        return Vocabulary, (self._text,)
+        return Vocabulary, (self.text,)
 
     @cached_property
     def _parts(self) -> tuple[dict[str, int], list[tuple[str, str]], dict[str, int]]:
-        file = json.loads(self._text)
+        file = json.loads(self.text)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in file["model"]["merges"]]
         return file["model"]["vocab"], merges, {t["content"]: t["id"] for t in file["added_tokens"]}
 
@@ -263,15 +263,10 @@ def decode_packed(packed: bytes, token_bytes: list[bytes]) -> str:
     return "".join(pieces) + state.decode(b"", final=True)
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def _encoder(vocabulary: Vocabulary) -> Encoder:
-    """One encoder per worker process and vocabulary, so remembered words serve all batches."""
-    if vocabulary._text not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[vocabulary._text] = Encoder(vocabulary)
-    return _ENCODERS[vocabulary._text]
+@lru_cache(1)
+def _parsed(text: str) -> Vocabulary:
+    """One parsed vocabulary per worker process."""
+    return Vocabulary(text)
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -287,9 +282,10 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        return pa.array(encoder.encode(t.as_py() for t in texts), pa.binary())
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(_parsed(vocabulary.text))  # what it remembers goes with the task
+        for texts in batches:
+            yield pa.array(encoder.encode(t.as_py() for t in texts), pa.binary())
 
     # So marked, it runs once however many columns use its result.
     return encoded.asNondeterministic()(text)
@@ -300,7 +296,7 @@ def decode(packed: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        token_bytes = _encoder(vocabulary).vocabulary.token_bytes
+        token_bytes = _parsed(vocabulary.text).token_bytes
         return pa.array((decode_packed(i.as_py() or b"", token_bytes) for i in ids), pa.string())
 
     return decoded(packed)
