@@ -30,8 +30,8 @@ _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 #: Pieces of text whose tokens a task remembers, and characters of text that it cuts up at a time.
-REMEMBERED_PIECES = 200_000
-BATCH_CHARS = 1_000_000
+REMEMBERED_PIECES = 120_000
+BATCH_CHARS = 500_000
 #: Tokens decoded at a time.
 DECODED_TOKENS = 1 << 16
 #: Stands for the place in the merge list of pairs that never merge.
