@@ -149,4 +149,5 @@ def predict(text: Column, model: LanguageModel) -> Column:
                 chances.append(0.0)
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(chances, pa.float64())], ["lang", "score"])
 
-    return predicted(text)
+    # So marked, it runs once even where a filter uses its result.
+    return predicted.asNondeterministic()(text)

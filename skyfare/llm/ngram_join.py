@@ -120,6 +120,13 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(joined))
 
 
+def _set_id(shingles: np.ndarray) -> int | None:
+    """An id equal for equal sets; None for the empty set."""
+    if not len(shingles):
+        return None
+    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def shingle_keys(text: Column, words: int, percent: int) -> Column:
     """Size of each text's shingle set, an id equal for equal sets (null for empty ones), and its blocking keys."""
 
@@ -128,7 +135,7 @@ def shingle_keys(text: Column, words: int, percent: int) -> Column:
         sizes, ids, keys = [], [], []
         for s in shingle_sets(_utf8(texts), words):
             sizes.append(len(s))
-            ids.append(int(mix(mix(s).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None)
+            ids.append(_set_id(s))
             keys.append(blocking_keys(s, percent))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(keys)], ["n_shingles", "set_id", "keys"]
@@ -137,14 +144,27 @@ def shingle_keys(text: Column, words: int, percent: int) -> Column:
     return described(text)
 
 
+def set_ids(text: Column, words: int) -> Column:
+    """The id of each text's shingle set, as in :func:`shingle_keys`."""
+
+    @F.arrow_udf("bigint")
+    def identified(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_set_id, shingle_sets(_utf8(texts), words)), pa.int64())
+
+    # So marked, it runs once even where a join uses its result.
+    return identified.asNondeterministic()(text)
+
+
 def shingle_hashes(text: Column, words: int) -> Column:
-    """The sorted distinct shingle hashes of each text."""
+    """Struct of the id of each text's shingle set and its sorted distinct shingle hashes."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<own:bigint,shingles:array<bigint>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return _lists(list(shingle_sets(_utf8(texts), words)))
+        sets = list(shingle_sets(_utf8(texts), words))
+        return pa.StructArray.from_arrays([pa.array(map(_set_id, sets), pa.int64()), _lists(sets)], ["own", "shingles"])
 
-    return hashed(text)
+    # So marked, it runs once even where a filter uses its result.
+    return hashed.asNondeterministic()(text)
 
 
 def tree_join(stored_sets: list[np.ndarray], probes: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -283,7 +303,7 @@ def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # Texts with the component's own id; another text may have the same id but not the same set.
     kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("kept_id"), F.col("set_id").alias("kept_set"))
     kept = kept.distinct()
-    marked = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("own_id"), shingle_keys(F.col(text_column), words, percent)["set_id"].alias("own_set"))
+    marked = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("own_id"), set_ids(F.col(text_column), words).alias("own_set"))
     same = marked["own_id"].eqNullSafe(kept["kept_id"]) & marked["own_set"].eqNullSafe(kept["kept_set"])
     return marked.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_set"]).select("row.*")
 
@@ -298,7 +318,8 @@ def _join_groups(docs: DataFrame, id_column: str, text_column: str, sets: DataFr
     texts = docs.select(F.col(id_column).alias("low_id"), F.col(text_column).alias("text"))
     hashed = (
         texts.join(members, texts["low_id"].eqNullSafe(members["low_id"]))
-        .select("set_id", "copies", "component", "blocks", "block", shingle_keys(F.col("text"), words, percent)["set_id"].alias("own"), shingle_hashes(F.col("text"), words).alias("shingles"))
+        .select("set_id", "copies", "component", "blocks", "block", shingle_hashes(F.col("text"), words).alias("hashed"))
+        .select("set_id", "copies", "component", "blocks", "block", "hashed.*")
         .where("own = set_id")  # another text may have the same id
         .dropDuplicates(["set_id"])
     )
