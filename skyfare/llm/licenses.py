@@ -1,14 +1,18 @@
-"""Licence statements in texts, recognised by conditional compression.
+"""Licence statements in texts, recognised by word differences and conditional compression.
 
-A line that speaks of rights or licences is compressed alone and with each
-known wording as a dictionary. The wording that saves most is the likeliest;
-comparing the two word by word confirms it and tells how they differ.
+The words around each mention of rights or licences are compared with every
+known wording that shares enough of them, which confirms it and tells how the
+two differ. Between equally like wordings, the one that saves most when the
+statement is compressed with it as a dictionary is the likeliest.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from array import array
+from bisect import bisect_right
+from collections import Counter
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -45,55 +49,134 @@ Copyright. All rights reserved. No part of this work may be reproduced without p
 }
 #: Words of which a line must have one to be looked at.
 CUES = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission is|redistribution"
-#: Wordings compared word by word, best compressed first, and the share of a wording's words that a statement must keep.
-COMPARED, LEAST_LIKENESS = 4, 0.8
+#: Share of a wording's words that a statement must keep.
+LEAST_LIKENESS = 0.8
 
+_CUE = re.compile(CUES)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_CLOSING = re.compile(r"[^\w\s]*")
 FOUND = "doc_id bigint, line int, license string, likeness double, saved double, differences array<string>, statement string"
 
 
+class Statement(NamedTuple):
+    """A confirmed wording in a text; ``first`` and ``last`` count the text's words, ``start`` and ``end`` its characters."""
+
+    excess: float
+    first: int
+    last: int
+    license: str
+    likeness: float
+    saved: float
+    differences: list[str]
+    start: int
+    end: int
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _differences(wording: list[str], words: list[str]) -> tuple[float, list[str]]:
-    """Share of a wording found in a line at the place where it fits best, and the words missing (-) and added (+) there."""
-    blocks = [b for b in difflib.SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
-        return 0.0, []
-    kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
-    matched = {i for b in blocks for i in range(b.b, b.b + b.size)}
-    added = [words[i] for i in range(min(matched), max(matched)) if i not in matched]
-    missing = [w for i, w in enumerate(wording) if i not in kept]
-    return len(kept) / (len(wording) + len(added)), [f"-{w}" for w in missing] + [f"+{w}" for w in added]
+def _alignment(wording: list[str], words: list[str], cue: int) -> list[tuple[int, int]]:
+    """Places (in the wording, in the words) of the equal words where a wording fits best around the word ``cue``.
+
+    The best fit has the most equal words less ``LEAST_LIKENESS`` for each
+    word added between them, so a fit that is like enough is never passed over.
+    """
+    places: dict[str, list[int]] = {}
+    for i, word in enumerate(wording):
+        places.setdefault(word, []).insert(0, i)
+    # By the last equal word's place in the wording: worth of the fit, raised by its place in the words to compare fits that end apart.
+    worth, paths = [float("-inf")] * len(wording), [None] * len(wording)
+    best, best_path = 0.0, None
+    for j, word in enumerate(words):
+        for i in places.get(word, ()):
+            before = max(range(i), key=worth.__getitem__, default=None)
+            value, path = (float("-inf"), None) if before is None else (worth[before] - LEAST_LIKENESS * (j - 1), paths[before])
+            if j - i <= cue and value <= 0:
+                value, path = 0.0, None
+            value += 1
+            if value + LEAST_LIKENESS * j > worth[i]:
+                worth[i], paths[i] = value + LEAST_LIKENESS * j, (i, j, path)
+                if value > best and j + len(wording) - 1 - i >= cue:
+                    best, best_path = value, paths[i]
+    pairs = []
+    while best_path:
+        i, j, best_path = best_path
+        pairs.append((i, j))
+    return pairs[::-1]
 
 
 class Recogniser:
     """The known wordings, each line of them a statement of its own, ready to compress with."""
 
     def __init__(self, wordings: dict[str, str]):
-        lines = [(name, line) for name, text in wordings.items() for line in text.splitlines()]
-        self.known = [(name, _words(line), self._compressor(line)) for name, line in lines]
+        lines = [(name, _words(line)) for name, text in wordings.items() for line in text.splitlines()]
+        self.known = [(name, words, Counter(words), self._compressor(words)) for name, words in lines if words]
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        #: Most words that a statement can span.
+        self.reach = int(max((len(words) for _, words, _, _ in self.known), default=0) / LEAST_LIKENESS)
 
     @staticmethod
-    def _compressor(line: str) -> zstandard.ZstdCompressor:
-        raw = zstandard.ZstdCompressionDict(line.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
+        raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)
 
-    def recognise(self, line: str) -> tuple[str, float, float, list[str]] | None:
-        """(licence, likeness, share of bytes saved, differing words) of the best confirmed wording."""
-        data = line.lower().encode()
-        alone = len(self.plain.compress(data))
-        ranked = sorted(range(len(self.known)), key=lambda i: len(self.known[i][2].compress(data)))
-        words, best = _words(line), None
-        for i in ranked[:COMPARED]:
-            name, wording, compressor = self.known[i]
-            likeness, differences = _differences(wording, words)
-            if likeness >= LEAST_LIKENESS and (best is None or likeness > best[1]):
-                best = (name, likeness, 1 - len(compressor.compress(data)) / alone, differences)
+    def _saved(self, compressor: zstandard.ZstdCompressor, words: list[str]) -> float:
+        """Share of the compressed bytes that a wording saves."""
+        data = " ".join(words).encode()
+        return 1 - len(compressor.compress(data)) / len(self.plain.compress(data))
+
+    def _around(self, words: list[str], cue: int) -> tuple | None:
+        """The best confirmed wording around the word ``cue``: all of a Statement but its characters."""
+        counts, best = Counter(words), None
+        for name, wording, known, compressor in self.known:
+            if (known & counts).total() < LEAST_LIKENESS * len(wording):
+                continue
+            if not (pairs := _alignment(wording, words, cue)):
+                continue
+            first, last = pairs[0][1], pairs[-1][1]
+            kept, equal = {i for i, _ in pairs}, {j for _, j in pairs}
+            added = [words[j] for j in range(first, last) if j not in equal]
+            likeness = len(pairs) / (len(wording) + len(added))
+            excess = round(len(pairs) - LEAST_LIKENESS * (len(wording) + len(added)), 9)
+            if likeness < LEAST_LIKENESS:
+                continue
+            saved = self._saved(compressor, words[first : last + 1])
+            if best is None or (excess, saved) > (best[0], best[5]):
+                differences = [f"-{w}" for i, w in enumerate(wording) if i not in kept] + [f"+{w}" for w in added]
+                best = (excess, first, last, name, likeness, saved, differences)
         return best
 
+    def recognise(self, text: str) -> list[Statement]:
+        """All statements in a text, in order. Where two overlap, the one with more words beyond the least likeness stands."""
+        cues = [m.start() for m in _CUE.finditer(text)]
+        if not cues:
+            return []
+        starts, ends = array("q"), array("q")
+        for m in _WORD.finditer(text):
+            starts.append(m.start())
+            ends.append(m.end())
+        pending = sorted({bisect_right(starts, c) - 1 for c in cues} - {-1})
+        found: list[Statement] = []
+        while pending:
+            hits = []
+            for cue in pending:
+                at = bisect_right(found, cue, key=lambda s: s.first)
+                low = max(cue - self.reach, found[at - 1].last + 1 if at else 0)
+                high = min(cue + self.reach + 1, found[at].first if at < len(found) else len(starts))
+                if hit := self._around([text[starts[k] : ends[k]].lower() for k in range(low, high)], cue - low):
+                    excess, first, last, *rest = hit
+                    end = _CLOSING.match(text, ends[low + last]).end()
+                    hits.append((cue, Statement(excess, low + first, low + last, *rest, starts[low + first], end)))
+            pending = []
+            for cue, hit in sorted(hits, key=lambda h: (-h[1].excess, h[1].first)):
+                at = bisect_right(found, hit.last, key=lambda s: s.first)
+                if not at or found[at - 1].last < hit.first:
+                    found.insert(at, hit)
+                elif not any(s.first <= cue <= s.last for s in found[max(at - 2, 0) : at]):
+                    pending.append(cue)
+        return found
+
 
 def scan(docs: DataFrame, wordings: dict[str, str] | None = None) -> DataFrame:
     """One row per licence statement in ``docs`` (doc_id, text).
@@ -109,7 +192,11 @@ def scan(docs: DataFrame, wordings: dict[str, str] | None = None) -> DataFrame:
     def recognised(batches):
         recogniser = Recogniser(wordings)
         for batch in batches:
-            found = [(d, n, *hit, s) for d, n, s in batch.itertuples(index=False) if (hit := recogniser.recognise(s))]
+            found = []
+            for doc_id, line, text in batch.itertuples(index=False):
+                if hits := recogniser.recognise(text):
+                    hit = max(hits, key=lambda h: h.excess)
+                    found.append((doc_id, line, hit.license, hit.likeness, hit.saved, hit.differences, text))
             yield pd.DataFrame(found, columns=["doc_id", "line", "license", "likeness", "saved", "differences", "statement"])
 
     return lines.where(F.col("statement").rlike(CUES)).mapInPandas(recognised, FOUND)

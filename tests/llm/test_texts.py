@@ -76,6 +76,15 @@ def test_licence_wordings_and_their_differences(spark):
     assert found[1].license == "Apache-2.0" and found[1].line == 1 and found[1].likeness == 1
 
 
+def test_licences_are_found_in_long_lines(spark):
+    rng = random.Random(2)
+    prose = " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 9))) for _ in range(6000))
+    known = [(name, line) for name, text in licenses.WORDINGS.items() for line in text.splitlines()]
+    docs = spark.createDataFrame([(i, f"{prose} {line} {prose}") for i, (_, line) in enumerate(known)], "doc_id long, text string")
+    found = {r.doc_id: (r.license, r.likeness) for r in licenses.scan(docs).collect()}
+    assert found == {i: (name, 1) for i, (name, _) in enumerate(known)}
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_held_out_languages_and_quality(spark, data_root, tables):
     if not (data_root / tables).exists():
