@@ -29,10 +29,14 @@ Licensed under the MIT License.
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction""",
     "BSD-3-Clause": """Released under the BSD 3-Clause License.
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:""",
-    "GPL-2.0": """This work is licensed under the GNU General Public License, version 2.""",
+    "GPL-2.0": """This work is licensed under the GNU General Public License, version 2.
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
     "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
-    "LGPL-3.0": """This work is licensed under the GNU Lesser General Public License, version 3.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0": """This work is licensed under the GNU Lesser General Public License, version 3.
+This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
     "CC0-1.0": """Released into the public domain under CC0 1.0.
 To the extent possible under law, the author has waived all copyright and related rights to this work.""",
@@ -47,13 +51,15 @@ This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 Int
     "All-rights-reserved": """All rights reserved.
 Copyright. All rights reserved. No part of this work may be reproduced without permission.""",
 }
-#: Words of which a line must have one to be looked at.
-CUES = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission is|redistribution"
+#: Words around which statements are sought; single ones, as a line may end after any.
+CUES = r"(?i)licen[cs]e|copyright|reserved|domain|permission|redistribution"
 #: Share of a wording's words that a statement must keep.
 LEAST_LIKENESS = 0.8
 
 _CUE = re.compile(CUES)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+#: Comment marks made of letters; others are no words anyway.
+_MARK = re.compile(r"(?im)^[^\S\n]*(?:rem|dnl)(?=\s)")
 _CLOSING = re.compile(r"[^\w\s]*")
 FOUND = "doc_id bigint, line int, license string, likeness double, saved double, differences array<string>, statement string"
 
@@ -153,7 +159,7 @@ class Recogniser:
         if not cues:
             return []
         starts, ends = array("q"), array("q")
-        for m in _WORD.finditer(text):
+        for m in _WORD.finditer(_MARK.sub(lambda m: " " * len(m[0]), text)):
             starts.append(m.start())
             ends.append(m.end())
         pending = sorted({bisect_right(starts, c) - 1 for c in cues} - {-1})
@@ -181,22 +187,24 @@ class Recogniser:
 def scan(docs: DataFrame, wordings: dict[str, str] | None = None) -> DataFrame:
     """One row per licence statement in ``docs`` (doc_id, text).
 
-    ``line`` counts the text's lines from 0; ``likeness`` is 1 for the known
-    wording itself, whatever stands around it in the line, and
-    ``differences`` lists its missing (-) and added (+) words. Null texts and
-    texts without a statement give no row; repeated rows repeat theirs.
+    A statement may run over several lines, with or without comment marks,
+    and a line may hold several. ``line`` is the one it starts in, counted
+    from 0; ``likeness`` is 1 for the known wording itself, whatever stands
+    around it, and ``differences`` lists its missing (-) and added (+) words.
+    Null texts and texts without a statement give no row; repeated rows
+    repeat theirs.
     """
     wordings = wordings or WORDINGS
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\r?\n")).alias("line", "statement"))
 
     def recognised(batches):
         recogniser = Recogniser(wordings)
         for batch in batches:
             found = []
-            for doc_id, line, text in batch.itertuples(index=False):
-                if hits := recogniser.recognise(text):
-                    hit = max(hits, key=lambda h: h.excess)
-                    found.append((doc_id, line, hit.license, hit.likeness, hit.saved, hit.differences, text))
+            for doc_id, text in batch.itertuples(index=False):
+                line, counted = 0, 0
+                for s in recogniser.recognise(text):
+                    line, counted = line + text.count("\n", counted, s.start), s.start
+                    found.append((doc_id, line, s.license, s.likeness, s.saved, s.differences, text[s.start : s.end]))
             yield pd.DataFrame(found, columns=["doc_id", "line", "license", "likeness", "saved", "differences", "statement"])
 
-    return lines.where(F.col("statement").rlike(CUES)).mapInPandas(recognised, FOUND)
+    return docs.select("doc_id", "text").where(F.col("text").rlike(CUES)).mapInPandas(recognised, FOUND)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import textwrap
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,17 @@ def test_licences_are_found_in_long_lines(spark):
     assert found == {i: (name, 1) for i, (name, _) in enumerate(known)}
 
 
+def test_licences_over_several_lines_and_several_in_a_line(spark):
+    wordings = {name: text.splitlines() for name, text in licenses.WORDINGS.items()}
+    long = [(name, line) for name, lines in wordings.items() for line in lines if len(line) > 100]
+    marked = [f"code\n{mark} " + f"\n{mark} ".join(textwrap.wrap(line, 40)) + "\ncode" for _, line in long for mark in ("*", "//", "REM")]
+    both = "Released under the MIT License. All rights reserved."
+    docs = spark.createDataFrame(list(enumerate([*marked, both])), "doc_id long, text string")
+    found = sorted((r.doc_id, r.line, r.license, r.likeness) for r in licenses.scan(docs).collect())
+    expected = [(i, 1, long[i // 3][0], 1) for i in range(len(marked))]
+    assert found == expected + [(len(marked), 0, "All-rights-reserved", 1), (len(marked), 0, "MIT", 1)]
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_held_out_languages_and_quality(spark, data_root, tables):
     if not (data_root / tables).exists():
