@@ -16,14 +16,20 @@ from skyfare.llm import language, mixing, ngram_join, personal_data, tokens
 from skyfare.llm.storage import stored
 from skyfare.sources.tables import read_table
 
+#: Chance from which a language told from the text counts more than the stated one.
+SURE = 0.9
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts whose language cannot be told, as they have no letters; fill in missing languages of the others."""
+    """Drop texts without letters; give the others the language told from the text, where that is sure.
+
+    Where it is not, or where no text states a language to learn from, the stated one stays, if any.
+    """
     model = language.learn(docs)
     row = F.struct(*docs.columns).alias("row")
-    told = docs.select(row, language.predict(F.col("text"), model)["lang"].alias("told")).where(F.col("told") != language.UNDETERMINED)
-    columns = [F.coalesce("row.lang", "told").alias(c) if c == "lang" else F.col(f"row.{c}") for c in docs.columns]
-    return told.select(*columns)
+    told = docs.where(F.col("text").rlike(r"\p{L}")).select(row, language.predict(F.col("text"), model).alias("told"))
+    lang = F.when(F.col("told.score") >= SURE, F.col("told.lang")).otherwise(F.col("row.lang")).alias("lang")
+    return told.select(*(lang if c == "lang" else F.col(f"row.{c}") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skyfare.llm import context_tree, language, licenses, mixing, personal_data, quality, queries, tokens
 
 ODD = [None, "", " ", "a  b\n\n c", "日本語" * 400, "x" * 5000, "🙂 don't", "<|endoftext|>hi<|endoftext|>", "\x00\x1c é", "the " * 3000]
@@ -97,6 +98,17 @@ def test_licences_over_several_lines_and_several_in_a_line(spark):
     assert found == expected + [(len(marked), 0, "All-rights-reserved", 1), (len(marked), 0, "MIT", 1)]
 
 
+def test_languages_are_told_from_the_text_and_clean_texts_stay(spark):
+    english, french = "the cat and the dog are in the house", "le chat et le chien sont dans la maison"
+    rows = [(i, (english, french)[i % 2], ("en", "fr")[i % 2]) for i in range(40)]
+    rows += [(40, english, "fr"), (41, french, None), (42, "猫", None), (43, "12 + 30", "en"), (44, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {i: ("en", "fr")[i % 2] for i in range(42)} | {42: None}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()} == set(range(43))
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_held_out_languages_and_quality(spark, data_root, tables):
     if not (data_root / tables).exists():
