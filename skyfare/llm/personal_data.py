@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,kind:string,score:double>>"
-#: Characters before a span that are searched for context words, and what such a word adds to the score.
+#: Characters before and after a span that are searched for context words, and what such a word adds to the score.
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 #: Score that a span of a kind that is not always kept needs.
@@ -109,7 +109,8 @@ def _proposed(text: Column, kind: Kind) -> Column:
 
     def scored(span: Column) -> Column:
         first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substr(text, first + 1, span["start"] - first).rlike(rf"(?i)\b(?:{kind.context})")
+        around = (F.substr(text, first + 1, span["start"] - first), F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+        near = F.concat_ws(" ", *around).rlike(rf"(?i)\b(?:{kind.context})")
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.lit(kind.name).alias("kind"),
             (F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)).alias("score"),

@@ -43,6 +43,13 @@ def test_personal_data_is_found_confirmed_and_redacted(spark):
     assert [r.s for r in found[1:]] == [[], [], []] and found[1].r is None
 
 
+def test_context_words_may_follow_personal_data(spark):
+    # All made up for the test.
+    text = "078-05-1120 (SSN)" + " x" * 30 + " 555-010-9999 (phone)" + " x" * 30 + " 555-010-9998"
+    spans = spark.createDataFrame([(text,)], "text string").select(personal_data.find_spans(F.col("text"))).first()[0]
+    assert [(s.kind, text[s.start : s.end]) for s in spans] == [("social_security", "078-05-1120"), ("local_phone", "555-010-9999")]
+
+
 def test_context_tree_chances_sum_to_one():
     """For a fixed context, all 256 bytes share a chance of 1, whether seen or not."""
     rng = np.random.default_rng(0)
