@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from skyfare.llm import (
     context_tree,
+    hard_negatives,
+    importance,
     language,
     licenses,
     mixing,
     ngram_join,
     personal_data,
     quality,
+    sharding,
     spot_signatures,
     tokens,
     vector_topk,
@@ -114,3 +117,36 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence statements in the documents."""
     return licenses.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector and its five nearest ones with the same label.
+
+    Every seventh label is moved to the next class, as mislabelled rows would be.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", label.cast("bigint").alias("label"), vector_topk.scaled(F.col("embedding")).alias("vector")
+    )
+    return hard_negatives.mine(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order over 24 shards whose row counts are at most one apart."""
+    placed = sharding.shuffled(read_table(spark, data_dir, "documents").select("doc_id", "text"), 24)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by how much their word runs resemble the benchmark texts."""
+    scored = importance.resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
