@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from skyfare.llm.storage import stored
 
 #: Rows that one task permutes within a shard, on average.
-SORTED_ROWS = 200_000
+SORTED_ROWS = 20_000
 
 
 def _let(use: Callable[[Column], Column], **values: Column) -> Column:
