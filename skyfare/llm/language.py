@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Longest character n-gram that stands in for an unseen word.
-LONGEST_GRAM = 4
+LONGEST_GRAM = 5
 #: Words whose scores a task remembers.
 REMEMBERED_WORDS = 150_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters. Signs such as fractions and raised digits count as word characters, but are none.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 
 
 @dataclass
@@ -53,12 +55,11 @@ def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, tuple[flo
     return dict(zip(names, map(tuple, logs.tolist())))
 
 
-def learn(labelled: DataFrame, texts_per_language: int = 2000, words_per_language: int = 20_000, grams_per_language: int = 30_000) -> LanguageModel:
+def learn(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
     """Fit on about ``texts_per_language`` whole texts of each language of ``labelled`` (doc_id, text, lang).
 
     Texts are chosen by a hash of their id; rows without text or language are
-    passed over. The model keeps the most frequent words and n-grams of each
-    language, up to the given numbers; rarer ones count as unseen.
+    passed over. The model keeps all words and n-grams of the chosen texts.
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -83,16 +84,7 @@ def learn(labelled: DataFrame, texts_per_language: int = 2000, words_per_languag
         .agg(F.sum("n").alias("n"))
         .checkpoint()
     )
-    return LanguageModel(languages, *(_frequencies(_most_frequent(c, languages, most), languages) for c, most in ((words, words_per_language), (grams, grams_per_language))))
-
-
-def _most_frequent(counts: DataFrame, languages: list[str], most: int) -> DataFrame:
-    """Counts in every language of the units that are among the ``most`` frequent of any."""
-    kept = None
-    for language in languages:
-        top = counts.where(F.col("lang") == language).orderBy(F.desc("n"), "unit").limit(most).select("unit")
-        kept = top if kept is None else kept.unionByName(top)
-    return counts.join(kept.distinct(), "unit", "left_semi")
+    return LanguageModel(languages, _frequencies(words, languages), _frequencies(grams, languages))
 
 
 class _Scores(dict):
