@@ -529,9 +529,12 @@ def streaming_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_fact(spark, db)
 
 
-def _landed_raw(spark: SparkSession, output: str) -> DataFrame:
+def _landed_raw(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Store the quarantine next to the landed rows; return those."""
     from skyfare.plans.ingest import landed_rows
+    from skyfare.streaming.ingest import landed_quarantine
 
+    landed_quarantine(spark, landing, output).write.parquet(new_folder(spark, "landing-quarantine"))
     return landed_rows(spark.read.parquet(output)).select(*RAW_COLUMNS)
 
 
@@ -546,7 +549,7 @@ def streaming_csv_ingest_restartable(spark: SparkSession, data_dir: str) -> Data
     for delivery in (0, 1):
         write_csv_files(lines.filter(F.pmod(F.xxhash64("source_file"), F.lit(2)) == delivery), landing)
         land_all_available(csv_landing_stream(spark, landing), output, checkpoint)
-    return _landed_raw(spark, output)
+    return _landed_raw(spark, landing, output)
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,7 +560,7 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv_files(read_csv_lines(spark, data_dir), landing)
     land_until_first_batch(csv_landing_stream(spark, landing, files_per_batch=1), output, checkpoint)
     land_all_available(csv_landing_stream(spark, landing, files_per_batch=1), output, checkpoint)
-    return _landed_raw(spark, output)
+    return _landed_raw(spark, landing, output)
 
 
 # Models ------------------------------------------------------------------------

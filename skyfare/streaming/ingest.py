@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfare.schema import RAW_SCHEMA
-from skyfare.sources.csv import CSV_OPTIONS, FILE_COLUMN, MALFORMED_COLUMN
+from skyfare.plans.ingest import quarantined_lines
+from skyfare.sources.csv import CSV_OPTIONS, FILE_COLUMN, MALFORMED_COLUMN, file_label, numbered_lines
 
 
 def csv_landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 2) -> DataFrame:
@@ -30,7 +31,7 @@ def csv_landing_stream(spark: SparkSession, landing: str, files_per_batch: int =
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(f"{landing}/*")
     )
-    name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"source_file=([^/]+)/[^/]+$", 1))
+    name = file_label(F.col("_metadata.file_path"))
     status = F.when(F.col(MALFORMED_COLUMN).isNull(), F.lit("landed")).otherwise(F.lit("quarantined"))
     return stream.select("*", name.alias(FILE_COLUMN), status.alias("status"))
 
@@ -66,3 +67,14 @@ def land_all_available(stream: DataFrame, output: str, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+
+
+def landed_quarantine(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Malformed and blank lines of the files taken so far, with source_file and line_no.
+
+    The stream keeps the text of malformed lines but passes over blank ones
+    and knows no line numbers; both come from the files themselves.
+    """
+    parsed = spark.read.parquet(output)
+    taken = parsed.select(FILE_COLUMN).distinct()
+    return quarantined_lines(parsed, numbered_lines(spark, landing).join(taken, FILE_COLUMN, "left_semi"))

@@ -15,6 +15,7 @@ from skyfare import jobs
 from skyfare.plans import ingest
 from skyfare.plans.ingest import MalformedExtractError
 from skyfare.schema import RAW_COLUMNS, RAW_FIELDS
+from skyfare.sources.csv import numbered_lines
 from skyfare.sources.tables import read_csv_lines
 from skyfare.workspace import new_folder
 
@@ -87,14 +88,65 @@ def test_reconciliation_balances(spark, sf0001, expected):
     assert all(r.physical_lines == r.data_lines + 1 for r in got)
 
 
-def test_restartable_stream_equals_one_run(spark, sf0001, expected):
-    good, _ = expected
+def test_one_file_a_folder_and_a_cut_file_land_alike(spark, tmp_path, sf0001, expected):
+    good, bad = expected
+    lines = pd.read_parquet(f"{sf0001}/itinerary_csv_lines.parquet").sort_values(["source_file", "line_no"])
+    header, data = ",".join(RAW_COLUMNS), [*lines.loc[lines["line_no"] > 1, "line"], " ", ""]
+    (tmp_path / "whole extract+1.csv").write_text("\n".join([header, *data]) + "\n")
+    for i in range(3):
+        (tmp_path / "cut" / str(i)).mkdir(parents=True)
+        (tmp_path / "cut" / str(i) / "part.csv").write_text("\n".join([header, *data[i::3]]) + "\n")
+    db = jobs.fresh_database(spark, "land")
+    for name, path in (("whole", tmp_path / "whole extract+1.csv"), ("cut", tmp_path / "cut")):
+        result = ingest.land_csv(spark, str(path), new_folder(spark, "land"), table=f"{db}.{name}")
+        assert rows_of(spark.table(f"{db}.{name}")) == good
+        quarantine = result.quarantine.collect()
+        assert len(quarantine) == len(bad) + 2 and sum(good.values()) + len(quarantine) == len(data)
+        for r in quarantine:
+            file = r.source_file.removeprefix("file:").removeprefix("//")
+            with open(file) as f:
+                assert f.read().split("\n")[r.line_no - 1] == r.line
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    texts = [f"line {i} " + "x" * (i % 50) for i in range(1, 3001)]
+    (tmp_path / "a.txt").write_text("\n".join(texts) + "\n")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = numbered_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 3
+        assert [r.line for r in lines.orderBy("line_no").collect()] == texts
+        assert sorted(r.line_no for r in lines.collect()) == list(range(1, 3001))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
+def _streamed_quarantine(spark, monkeypatch, job, folder) -> set:
+    """File and line number of what a streamed ingest has put aside."""
+    made = {}
+    monkeypatch.setattr(jobs, "new_folder", lambda s, purpose: made.setdefault(purpose, new_folder(s, purpose)))
+    job(spark, folder)
+    return {(r.source_file, r.line_no) for r in spark.read.parquet(made["landing-quarantine"]).collect()}
+
+
+def test_restartable_stream_equals_one_run(spark, sf0001, expected, monkeypatch):
+    good, bad = expected
     assert rows_of(jobs.streaming_csv_ingest_restartable(spark, sf0001)) == good
+    assert _streamed_quarantine(spark, monkeypatch, jobs.streaming_csv_ingest_restartable, sf0001) == bad
 
 
-def test_resumed_ingest_equals_one_run(spark, sf0001, expected):
-    good, _ = expected
+def test_resumed_ingest_equals_one_run(spark, sf0001, expected, monkeypatch):
+    good, bad = expected
     assert rows_of(jobs.resume_ingest_after_stop(spark, sf0001)) == good
+    assert _streamed_quarantine(spark, monkeypatch, jobs.resume_ingest_after_stop, sf0001) == bad
+
+
+def test_a_strict_load_reports_other_failures_as_they_are(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(RAW_COLUMNS) + "\nabc" + "," * 26 + "\n")
+    (tmp_path / "taken").mkdir()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        ingest.strict_scan(spark, str(tmp_path / "a.csv"), str(tmp_path / "taken"))
 
 
 def test_strict_scan_fails_whole_or_loads_all(spark, sf0001, expected):
