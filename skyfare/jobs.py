@@ -41,9 +41,9 @@ def _segments(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFr
     return model.segment_dimension(_cleaned(spark, data_dir), strict=strict)
 
 
-def _built_model(spark: SparkSession, data_dir: str) -> str:
+def _built_model(spark: SparkSession, data_dir: str, by_date: bool = False) -> str:
     db = fresh_database(spark)
-    model.build_model(spark, _raw(spark, data_dir), db)
+    model.build_model(spark, _raw(spark, data_dir), db, by_date=by_date)
     return db
 
 
@@ -336,7 +336,7 @@ def _model_with_updates(spark: SparkSession, data_dir: str, segments: bool = Tru
     from skyfare.plans.updates import apply_update_batch
     from skyfare.sources.tables import read_fare_updates
 
-    db = _built_model(spark, data_dir) if segments else _fact_only_model(spark, data_dir)
+    db = _built_model(spark, data_dir, by_date=True) if segments else _fact_only_model(spark, data_dir)
     updates = read_fare_updates(spark, data_dir)
     for _ in range(2):
         apply_update_batch(spark, db, updates, "fare_updates", new_folder(spark, "batch"), segments=segments)
@@ -344,10 +344,11 @@ def _model_with_updates(spark: SparkSession, data_dir: str, segments: bool = Tru
 
 
 def _fact_only_model(spark: SparkSession, data_dir: str) -> str:
+    """The cleaned and fact tables, partitioned by flight date."""
     db = fresh_database(spark)
     names = model.model_names(db)
-    replace_table(_cleaned(spark, data_dir), names["cleaned"])
-    replace_table(model.itinerary_fact(spark.table(names["cleaned"])), names["fact"])
+    cleaned = replace_table(_cleaned(spark, data_dir), names["cleaned"], ["flightDate"])
+    replace_table(model.itinerary_fact(cleaned), names["fact"], ["flightDate"])
     return db
 
 
@@ -374,6 +375,17 @@ def upsert_segment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(model.model_names(db)["segments"]).select(*SEGMENT_COLUMNS)
 
 
+def reload_search_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table after the update feed has replaced the search days it covers."""
+    from skyfare.plans.updates import reload_search_days as reload
+    from skyfare.plans.updates import stored_fact
+    from skyfare.sources.tables import read_fare_updates
+
+    db = _built_model(spark, data_dir, by_date=True)
+    reload(spark, db, read_fare_updates(spark, data_dir), new_folder(spark, "reload"))
+    return stored_fact(spark, db)
+
+
 def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inventory after merging the update feed; the views read the merged tables."""
     return model.model_inventory(spark, _model_with_updates(spark, data_dir))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
@@ -45,9 +47,12 @@ def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = No
     tag = uuid.uuid4().hex[:10]
     staging = f"{db + '.' if db else ''}{short}__staging_{tag}"
     retired = f"{db + '.' if db else ''}{short}__retired_{tag}"
-    writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of a folder meet in a few tasks, more where a folder is large, so folders get few files.
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer = writer.format("parquet").mode("errorifexists")
     try:
         writer.saveAsTable(staging)
     except Exception:
@@ -74,6 +79,29 @@ def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = No
     return spark.table(table)
 
 
+def replace_partitions(df: DataFrame, table: str, column: str, days: list[dt.date], folder: str) -> None:
+    """Let the partitions of ``table`` for ``days`` hold exactly the rows that ``df`` has for them; others stay as they are.
+
+    ``column`` is the date column that the table is partitioned by. The new
+    rows are first written in full to ``folder``, which must not exist yet and
+    is part of the table from then on. Then each partition is pointed at its
+    new files by one catalog change, so readers find its old or its new rows,
+    and a run that stops part way can be repeated. Old files are left in
+    place for readers that still use them.
+    """
+    spark = df.sparkSession
+    if not days:
+        return
+    rows = df.select(*spark.table(table).columns).filter(F.col(column).isin(days))
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()}
+    for day in days:
+        # A day without rows has no folder, which reads as an empty partition.
+        partition, location = f"PARTITION (`{column}` = DATE '{day}')", f"LOCATION '{folder}/{column}={day}'"
+        change = "{} SET {}" if f"{column}={day}" in known else "ADD {} {}"
+        spark.sql(f"ALTER TABLE {quote(table)} {change.format(partition, location)}")
+
+
 def _is_partitioned(spark: SparkSession, table: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(table))
 

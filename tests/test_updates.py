@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skyfare import jobs
 from skyfare.plans import model
-from skyfare.plans.updates import apply_update_batch, dedupe_fare_updates, stored_fact
+from skyfare.plans import updates as merges
+from skyfare.plans.updates import apply_update_batch, dedupe_fare_updates, reload_search_days, stored_fact
 from skyfare.schema import FACT_COLUMNS, RAW_COLUMNS, SEGMENT_COLUMNS, UPDATE_SCHEMA
 from skyfare.sources.tables import read_fare_updates, read_raw_itineraries
 from skyfare.workspace import new_folder
@@ -66,7 +67,7 @@ def test_streamed_merge_equals_rebuild(spark, sf0001, rebuilt):
 def test_batch_applies_once_and_moves_current_flag(spark):
     db = jobs.fresh_database(spark, "merge")
     first = [row(1, searchDate="2022-04-16", totalFare=200.0)]
-    model.build_model(spark, raw_frame(spark, first), db)
+    model.build_model(spark, raw_frame(spark, first), db, by_date=True)
     later = row(1, searchDate="2022-04-18", totalFare=150.0)
     same = row(1, searchDate="2022-04-16", totalFare=200.0)
     # Made-up messages: one new observation, one equal to a stored row, the new one redelivered.
@@ -84,3 +85,85 @@ def test_batch_applies_once_and_moves_current_flag(spark):
         ("2022-04-18", 150.0, True),
     ]
     assert spark.table(model.model_names(db)["segments"]).count() == 2
+
+
+def _messages(spark, rows: list[dict]) -> DataFrame:
+    """Made-up update messages, one per row."""
+    return spark.createDataFrame([(i, None, *[r[c] for c in RAW_COLUMNS]) for i, r in enumerate(rows)], UPDATE_SCHEMA)
+
+
+STORED = [
+    row(2, searchDate="2022-04-16", totalFare=210.0),
+    row(2, searchDate="2022-04-17", totalFare=220.0),
+    row(1, searchDate="2022-04-17", legId="gone", flightDate="2022-05-03"),
+    row(1, searchDate="2022-04-16", legId="other", flightDate="2022-05-04"),
+]
+DELIVERED = [
+    row(2, searchDate="2022-04-17", totalFare=190.0),
+    row(1, searchDate="2022-04-17", legId="new", flightDate="2022-05-09"),
+    row(1, searchDate="unknown"),
+]
+
+
+def _assert_model(spark, db: str, raw: list[dict]) -> None:
+    """All three stored tables equal those built from ``raw`` at once."""
+    cleaned, names = model.clean_itineraries(raw_frame(spark, raw)), model.model_names(db)
+    assert_same_rows(spark.table(names["cleaned"]).select(*RAW_COLUMNS), cleaned)
+    assert_same_rows(stored_fact(spark, db), model.itinerary_fact(cleaned).select(*FACT_COLUMNS))
+    assert_same_rows(spark.table(names["segments"]).select(*SEGMENT_COLUMNS), model.segment_dimension(cleaned))
+
+
+@pytest.mark.parametrize("good_steps", [0, 1, 2])
+@pytest.mark.parametrize("change", ["merge", "reload"])
+def test_a_change_that_failed_between_steps_is_mended_by_repeating_it(spark, monkeypatch, good_steps, change):
+    db = jobs.fresh_database(spark, "retry")
+    model.build_model(spark, raw_frame(spark, STORED), db, by_date=True)
+    delivery, calls = _messages(spark, DELIVERED), []
+
+    def run():
+        if change == "merge":
+            apply_update_batch(spark, db, delivery, "b1", new_folder(spark, "batch"))
+        else:
+            reload_search_days(spark, db, delivery, new_folder(spark, "batch"))
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) > good_steps:
+            raise OSError("made up: lost connection")
+        replace(*args)
+
+    replace = merges.replace_partitions
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(merges, "replace_partitions", failing)
+        run()
+    run()
+    run()
+    kept = STORED if change == "merge" else [r for r in STORED if r["searchDate"] != "2022-04-17"]
+    _assert_model(spark, db, kept + DELIVERED)
+
+
+def test_a_merge_leaves_other_dates_alone(spark):
+    db = jobs.fresh_database(spark, "dates")
+    model.build_model(spark, raw_frame(spark, STORED), db, by_date=True)
+    files = lambda: {f for t in ("cleaned", "fact", "segments") for f in spark.table(model.model_names(db)[t]).inputFiles()}
+    before = files()
+    apply_update_batch(spark, db, _messages(spark, DELIVERED), "b1", new_folder(spark, "batch"))
+    untouched = {f for f in before if "2022-05-03" in f or "2022-05-04" in f}
+    assert len(untouched) == 6 and untouched <= files()
+
+
+def test_an_empty_delivery_changes_nothing(spark):
+    db = jobs.fresh_database(spark, "empty")
+    model.build_model(spark, raw_frame(spark, STORED), db, by_date=True)
+    assert apply_update_batch(spark, db, _messages(spark, DELIVERED[2:]), "b1", new_folder(spark, "batch")) == 0
+    assert reload_search_days(spark, db, _messages(spark, DELIVERED[2:]), new_folder(spark, "batch")) == []
+    _assert_model(spark, db, STORED)
+
+
+def test_reloaded_days_equal_a_rebuild(spark, sf0001):
+    """Days in the delivery come from it alone, all others from the raw extract."""
+    delivery = dedupe_fare_updates(read_fare_updates(spark, sf0001)).select(*RAW_COLUMNS)
+    days = [r[0] for r in model.clean_itineraries(delivery).select("searchDate").distinct().collect()]
+    old = model.clean_itineraries(read_raw_itineraries(spark, sf0001))
+    whole = old.filter(~F.col("searchDate").isin(days)).unionByName(model.clean_itineraries(delivery))
+    assert_same_rows(jobs.reload_search_days(spark, sf0001), model.itinerary_fact(whole).select(*FACT_COLUMNS))
