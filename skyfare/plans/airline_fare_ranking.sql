@@ -1,39 +1,5 @@
 -- Carriers ranked by average fare per route.
-WITH parsed AS (
-  SELECT
-    legId,
-    CASE WHEN regexp_full_match(trim(searchDate), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND year(try_strptime(trim(searchDate), '%Y-%m-%d')) >= 1 THEN CAST(try_strptime(trim(searchDate), '%Y-%m-%d') AS DATE) END AS searchDate,
-    CASE WHEN regexp_full_match(trim(flightDate), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND year(try_strptime(trim(flightDate), '%Y-%m-%d')) >= 1 THEN CAST(try_strptime(trim(flightDate), '%Y-%m-%d') AS DATE) END AS flightDate,
-    startingAirport,
-    destinationAirport,
-    fareBasisCode,
-    travelDuration,
-    elapsedDays,
-    isBasicEconomy,
-    isRefundable,
-    isNonStop,
-    baseFare,
-    totalFare,
-    seatsRemaining,
-    totalTravelDistance,
-    segmentsDepartureTimeEpochSeconds,
-    segmentsDepartureTimeRaw,
-    segmentsArrivalTimeEpochSeconds,
-    segmentsArrivalTimeRaw,
-    segmentsArrivalAirportCode,
-    segmentsDepartureAirportCode,
-    segmentsAirlineName,
-    segmentsAirlineCode,
-    segmentsEquipmentDescription,
-    segmentsDurationInSeconds,
-    segmentsDistance,
-    segmentsCabinCode
-  FROM itineraries_raw
-),
-cleaned AS (
-  SELECT DISTINCT * FROM parsed
-  WHERE legId IS NOT NULL AND searchDate IS NOT NULL AND flightDate IS NOT NULL AND startingAirport IS NOT NULL AND destinationAirport IS NOT NULL AND segmentsDepartureTimeRaw IS NOT NULL AND segmentsArrivalTimeRaw IS NOT NULL AND segmentsArrivalAirportCode IS NOT NULL AND segmentsDepartureAirportCode IS NOT NULL
-),
+WITH {cleaned},
 c AS (SELECT startingAirport, destinationAirport, string_split(segmentsAirlineCode, '||')[1] AS carrier, totalFare FROM cleaned),
 a AS (SELECT startingAirport, destinationAirport, carrier, count(*)::BIGINT AS observations, avg(totalFare) AS avg_fare
       FROM c WHERE carrier IS NOT NULL AND carrier <> '' AND totalFare IS NOT NULL GROUP BY ALL)

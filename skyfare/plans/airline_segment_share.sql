@@ -1,44 +1,6 @@
 -- Carrier shares of segments per airport pair.
-WITH parsed AS (
-  SELECT
-    legId,
-    CASE WHEN regexp_full_match(trim(searchDate), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND year(try_strptime(trim(searchDate), '%Y-%m-%d')) >= 1 THEN CAST(try_strptime(trim(searchDate), '%Y-%m-%d') AS DATE) END AS searchDate,
-    CASE WHEN regexp_full_match(trim(flightDate), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND year(try_strptime(trim(flightDate), '%Y-%m-%d')) >= 1 THEN CAST(try_strptime(trim(flightDate), '%Y-%m-%d') AS DATE) END AS flightDate,
-    startingAirport,
-    destinationAirport,
-    fareBasisCode,
-    travelDuration,
-    elapsedDays,
-    isBasicEconomy,
-    isRefundable,
-    isNonStop,
-    baseFare,
-    totalFare,
-    seatsRemaining,
-    totalTravelDistance,
-    segmentsDepartureTimeEpochSeconds,
-    segmentsDepartureTimeRaw,
-    segmentsArrivalTimeEpochSeconds,
-    segmentsArrivalTimeRaw,
-    segmentsArrivalAirportCode,
-    segmentsDepartureAirportCode,
-    segmentsAirlineName,
-    segmentsAirlineCode,
-    segmentsEquipmentDescription,
-    segmentsDurationInSeconds,
-    segmentsDistance,
-    segmentsCabinCode
-  FROM itineraries_raw
-),
-cleaned AS (
-  SELECT DISTINCT * FROM parsed
-  WHERE legId IS NOT NULL AND searchDate IS NOT NULL AND flightDate IS NOT NULL AND startingAirport IS NOT NULL AND destinationAirport IS NOT NULL AND segmentsDepartureTimeRaw IS NOT NULL AND segmentsArrivalTimeRaw IS NOT NULL AND segmentsArrivalAirportCode IS NOT NULL AND segmentsDepartureAirportCode IS NOT NULL
-),
-fact AS (
-  SELECT legId, searchDate, flightDate, startingAirport, destinationAirport, fareBasisCode, travelDuration, elapsedDays, isBasicEconomy, isRefundable, isNonStop, baseFare, totalFare, seatsRemaining, totalTravelDistance,
-    legId || '_' || strftime(searchDate, '%Y%m%d') || '_' || strftime(flightDate, '%Y%m%d') || '_' || startingAirport || '_' || destinationAirport AS itinerary_sk
-  FROM cleaned
-),
+WITH {cleaned},
+{fact},
 seg_base AS (
   SELECT legId || '_' || strftime(searchDate, '%Y%m%d') || '_' || strftime(flightDate, '%Y%m%d') || '_' || startingAirport || '_' || destinationAirport AS itinerary_sk, legId, searchDate, flightDate, startingAirport, destinationAirport,
     string_split(segmentsDepartureTimeEpochSeconds, '||') AS a_0, string_split(segmentsDepartureTimeRaw, '||') AS a_1, string_split(segmentsArrivalTimeEpochSeconds, '||') AS a_2, string_split(segmentsArrivalTimeRaw, '||') AS a_3, string_split(segmentsArrivalAirportCode, '||') AS a_4, string_split(segmentsDepartureAirportCode, '||') AS a_5, string_split(segmentsAirlineName, '||') AS a_6, string_split(segmentsAirlineCode, '||') AS a_7, string_split(segmentsEquipmentDescription, '||') AS a_8, string_split(segmentsDurationInSeconds, '||') AS a_9, string_split(segmentsDistance, '||') AS a_10, string_split(segmentsCabinCode, '||') AS a_11
