@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfare.plans import fares, ingest, model, quality, segment_reports
+from skyfare.plans import fares, flights, ingest, model, offers, quality, segment_reports
 from skyfare.schema import RAW_COLUMNS
 from skyfare.sources.catalog import ensure_database, register_external, replace_table
 from skyfare.sources.csv import read_csv_inferred, write_csv_files
@@ -328,6 +328,38 @@ def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.route_paths(_cleaned(spark, data_dir))
 
 
+# Offers and flights ----------------------------------------------------------
+
+
+def self_transfer_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.self_transfer_fares(_cleaned(spark, data_dir))
+
+
+def cheapest_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.cheapest_round_trips(_fact(spark, data_dir))
+
+
+def undominated_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.undominated_offers(_cleaned(spark, data_dir))
+
+
+def fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fares.fare_index(_fact(spark, data_dir))
+
+
+def leg_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flights.leg_identity_map(_cleaned(spark, data_dir))
+
+
+def flight_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flight table in place of an older one; return it."""
+    return replace_table(flights.flight_schedule(_segments(spark, data_dir)), f"{fresh_database(spark)}.flight_schedule")
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flights.earliest_arrivals(_segments(spark, data_dir))
+
+
 # Incremental updates -------------------------------------------------------
 
 

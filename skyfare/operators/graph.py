@@ -14,33 +14,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge (columns src, dst), each pair once."""
-    return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component): each node labelled with the smallest node of its connected component.
+    """(node, component): each node of the undirected ``edges`` (src, dst) with the smallest node of its component.
 
-    Labels spread along edges in both directions; each round every node
-    takes the smallest label among itself and its neighbours.
+    Two steps alternate until nothing changes: every node hands its larger
+    neighbours to the smallest node it knows, then its smaller ones. Chains
+    fold up, so rounds grow with the logarithm of their length. What a node
+    knows is stored before it is joined back, which lets adaptive execution
+    split a node with very many edges. Self-loops and repeated edges are fine.
     """
-    both = undirected(edges).checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    changes = True
-    while changes:
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
-        )
-        updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").filter(
-            F.col("component") != F.col("old")
-        )
-        labels = updated
-        changes = not changed.isEmpty()
-    return labels
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    larger, smaller = F.greatest("src", "dst"), F.least("src", "dst")
+    links = edges.filter(F.col("src") != F.col("dst")).select(larger.alias("src"), smaller.alias("dst")).distinct().checkpoint()
+    seen, mark = None, _content(links)
+    while mark != seen:
+        links = _to_smallest(_to_smallest(links, larger_ones=True), larger_ones=False).checkpoint()
+        seen, mark = mark, _content(links)
+    found = links.withColumnRenamed("src", "node").withColumnRenamed("dst", "component")
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _content(links: DataFrame) -> tuple:
+    """A number of rows and a hash sum that tell two sets of links apart."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def _to_smallest(links: DataFrame, larger_ones: bool) -> DataFrame:
+    """Links from each node's larger, or else smaller, neighbours and itself to the smallest of them all; src is the larger end."""
+    if larger_ones:
+        around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        low = around.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("low", "src")).checkpoint()
+        moved = links.select(F.col("dst").alias("src"), F.col("src").alias("dst")).join(low, "src")
+        return moved.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+    low = links.groupBy("src").agg(F.min("dst").alias("low")).checkpoint()
+    moved = links.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(low.withColumnRenamed("low", "dst")).filter(F.col("src") != F.col("dst")).distinct()
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:

@@ -457,3 +457,30 @@ def fact_segment_orphans(fact: DataFrame, segments: DataFrame) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def fare_index(fact: DataFrame) -> DataFrame:
+    """The general fare level by search week, as a chained index that starts at 100.
+
+    A week is compared with the one before over the routes and weeks ahead of
+    departure that both have, each counting once: the index moves by the
+    geometric mean of how their average fares changed, and stays where none match.
+    """
+    usable = fact.filter((F.col("totalFare") > 0) & ~F.isnan("totalFare") & (F.col("totalFare") != float("inf")))
+    cells = usable.groupBy(
+        F.to_date(F.date_trunc("week", "searchDate")).alias("search_week"), *ROUTE, F.floor(_days_ahead() / 7).alias("weeks_ahead")
+    ).agg(F.avg("totalFare").alias("fare")).checkpoint()
+    in_order = Window.orderBy("search_week")  # one row per week of the calendar
+    weeks = cells.select("search_week").distinct().withColumn("week_before", F.lag("search_week").over(in_order))
+    before = cells.select(F.col("search_week").alias("week_before"), *ROUTE, "weeks_ahead", F.col("fare").alias("fare_before"))
+    matched = cells.join(weeks, "search_week").join(before, ["week_before", *ROUTE, "weeks_ahead"])
+    changes = matched.groupBy("search_week").agg(
+        F.count(F.lit(1)).alias("matched_cells"), F.avg(F.log(F.col("fare") / F.col("fare_before"))).alias("log_change")
+    )
+    so_far = F.sum(F.coalesce("log_change", F.lit(0.0))).over(in_order)
+    return weeks.join(changes, "search_week", "left").select(
+        "search_week",
+        F.coalesce("matched_cells", F.lit(0)).alias("matched_cells"),
+        F.exp("log_change").alias("weekly_change"),
+        (100 * F.exp(so_far)).alias("fare_index"),
+    )
