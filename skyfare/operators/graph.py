@@ -1,8 +1,8 @@
 """Iterative graph algorithms as repeated DataFrame joins.
 
 Each round is a join and an aggregation over the edge table; lineage is cut
-every round with ``checkpoint()`` into the session's shared checkpoint
-folder, so a lost executor recomputes one round, not the whole history. The
+every round with a checkpoint or written table in the session's shared
+checkpoint folder, so a lost executor recomputes one round, not the whole history. The
 driver only reads one number per round to decide whether to stop.
 """
 
@@ -13,6 +13,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfare.workspace import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): each node of the undirected ``edges`` (src, dst) with the smallest node of its component.
@@ -23,12 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     knows is stored before it is joined back, which lets adaptive execution
     split a node with very many edges. Self-loops and repeated edges are fine.
     """
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    nodes = stored(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct(), "component-nodes")
     larger, smaller = F.greatest("src", "dst"), F.least("src", "dst")
-    links = edges.filter(F.col("src") != F.col("dst")).select(larger.alias("src"), smaller.alias("dst")).distinct().checkpoint()
+    links = stored(edges.filter(F.col("src") != F.col("dst")).select(larger.alias("src"), smaller.alias("dst")).distinct(), "component-links")
     seen, mark = None, _content(links)
     while mark != seen:
-        links = _to_smallest(_to_smallest(links, larger_ones=True), larger_ones=False).checkpoint()
+        links = stored(_to_smallest(_to_smallest(links, larger_ones=True), larger_ones=False), "component-links")
         seen, mark = mark, _content(links)
     found = links.withColumnRenamed("src", "node").withColumnRenamed("dst", "component")
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
@@ -43,10 +45,10 @@ def _to_smallest(links: DataFrame, larger_ones: bool) -> DataFrame:
     """Links from each node's larger, or else smaller, neighbours and itself to the smallest of them all; src is the larger end."""
     if larger_ones:
         around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        low = around.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("low", "src")).checkpoint()
+        low = stored(around.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("low", "src")), "component-low")
         moved = links.select(F.col("dst").alias("src"), F.col("src").alias("dst")).join(low, "src")
         return moved.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
-    low = links.groupBy("src").agg(F.min("dst").alias("low")).checkpoint()
+    low = stored(links.groupBy("src").agg(F.min("dst").alias("low")), "component-low")
     moved = links.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
     return moved.unionByName(low.withColumnRenamed("low", "dst")).filter(F.col("src") != F.col("dst")).distinct()
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyfare.operators.series import daily_fares, fare_groups
 from skyfare.schema import ITINERARY_KEY, ROUTE
+from skyfare.workspace import stored
 
 KEY = ITINERARY_KEY
 
@@ -467,9 +468,9 @@ def fare_index(fact: DataFrame) -> DataFrame:
     geometric mean of how their average fares changed, and stays where none match.
     """
     usable = fact.filter((F.col("totalFare") > 0) & ~F.isnan("totalFare") & (F.col("totalFare") != float("inf")))
-    cells = usable.groupBy(
+    cells = stored(usable.groupBy(
         F.to_date(F.date_trunc("week", "searchDate")).alias("search_week"), *ROUTE, F.floor(_days_ahead() / 7).alias("weeks_ahead")
-    ).agg(F.avg("totalFare").alias("fare")).checkpoint()
+    ).agg(F.avg("totalFare").alias("fare")), "fare-cells")
     in_order = Window.orderBy("search_week")  # one row per week of the calendar
     weeks = cells.select("search_week").distinct().withColumn("week_before", F.lag("search_week").over(in_order))
     before = cells.select(F.col("search_week").alias("week_before"), *ROUTE, "weeks_ahead", F.col("fare").alias("fare_before"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyfare.functions import parse_date
 from skyfare.operators.graph import connected_components
+from skyfare.workspace import stored
 
 #: Packed lists that tell which flights a leg consists of.
 FLIGHT_LISTS = [
@@ -37,12 +38,12 @@ def leg_identity_map(cleaned: DataFrame) -> DataFrame:
     links grow with the ids, not with their pairs.
     """
     legs = cleaned.select("legId").distinct()
-    seen = cleaned.filter(_filled(FLIGHT_LISTS)).select("legId", *FLIGHT_LISTS).distinct().checkpoint()
+    seen = stored(cleaned.filter(_filled(FLIGHT_LISTS)).select("legId", *FLIGHT_LISTS).distinct(), "seen")
     first = seen.groupBy(*FLIGHT_LISTS).agg(F.min("legId").alias("dst"), F.count(F.lit(1)).alias("ids")).filter("ids > 1").drop("ids")
     links = seen.withColumnRenamed("legId", "src").join(first, FLIGHT_LISTS).select("src", "dst")
     groups = connected_components(links).withColumnRenamed("node", "legId")
     found = legs.join(groups, "legId", "left").select("legId", F.coalesce("component", "legId").alias("canonical_leg_id"))
-    found = found.checkpoint()
+    found = stored(found, "found")
     sizes = found.groupBy("canonical_leg_id").agg(F.count(F.lit(1)).alias("group_size"))
     return found.join(sizes, "canonical_leg_id").select("legId", "canonical_leg_id", "group_size")
 
@@ -84,18 +85,18 @@ def earliest_arrivals(segments: DataFrame, min_connection: int = 45) -> DataFram
         epoch("segmentArrivalTimeEpochSeconds").alias("arrives"),
         parse_date(F.substring("segmentDepartureTimeRaw", 1, 10)).alias("departure_date"),
     )
-    flights = flights.filter("arrives > departs").distinct().checkpoint()
+    flights = stored(flights.filter("arrives > departs").distinct(), "flights")
 
     key = ["origin", "departure_date", "destination"]
     direct = flights.filter("departure_date is not null and src <> dst").groupBy(
         F.col("src").alias("origin"), "departure_date", F.col("dst").alias("destination")
     ).agg(F.min("arrives").alias("arrival_epoch"))
-    reached = direct.withColumn("via", F.array().cast("array<string>")).checkpoint()
+    reached = stored(direct.withColumn("via", F.array().cast("array<string>")), "reached")
 
     # Time runs backwards here, so that the flights still to come are the rows before.
     departures = flights.groupBy("src", "dst", (-F.col("departs")).alias("time")).agg(F.min("arrives").alias("lands"))
-    departures = departures.withColumn("asked", F.lit(False)).checkpoint()
-    routes = departures.select("src", "dst").distinct().checkpoint()
+    departures = stored(departures.withColumn("asked", F.lit(False)), "departures")
+    routes = stored(departures.select("src", "dst").distinct(), "routes")
     to_come = Window.partitionBy("src", "dst").orderBy("time").rangeBetween(Window.unboundedPreceding, -60 * min_connection)
 
     improved = reached
@@ -111,6 +112,6 @@ def earliest_arrivals(segments: DataFrame, min_connection: int = 45) -> DataFram
             .agg(F.min(F.struct(F.col("next").alias("arrival_epoch"), F.array_append("via", F.col("src")).alias("via"))).alias("new"))
         )
         known = reached.select(*key, F.col("arrival_epoch").alias("known"))
-        improved = further.join(known, key, "left").filter("known is null or new.arrival_epoch < known").select(*key, "new.*").checkpoint()
-        reached = reached.join(improved.select(*key), key, "left_anti").unionByName(improved).checkpoint()
+        improved = stored(further.join(known, key, "left").filter("known is null or new.arrival_epoch < known").select(*key, "new.*"), "improved")
+        reached = stored(reached.join(improved.select(*key), key, "left_anti").unionByName(improved), "reached")
     return reached

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/skyfare/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back, so that lost executors cost no recomputation."""
+    folder = new_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def new_database_name(prefix: str = "skyfare") -> str:
     """A fresh database name, so one run never reads another run's tables."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
