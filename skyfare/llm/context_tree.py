@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.llm.shingles import word_hashes
-from skyfare.llm.storage import stored
+from skyfare.workspace import stored
 
 #: Bytes of context. A gram is a context and the byte after it, in DEPTH + 1 bytes of a long.
 DEPTH = 4
@@ -220,8 +220,8 @@ def score_texts(docs: DataFrame, learn_from, id_column: str = "doc_id", text_col
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), learn_from.alias("learned"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     docs = docs.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
-    units = docs.groupBy("block").applyInPandas(_count_units, "block int, unit bigint, n bigint")
-    totals = stored(units.groupBy("unit").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "text-units")
+    units = stored(docs.groupBy("block").applyInPandas(_count_units, "block int, unit bigint, n bigint"), "block-units")
+    totals = stored(units.groupBy("unit").agg(F.sum("n").alias("n")), "text-units")
     learned = totals.where("unit < 0 and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
 
     grams = totals.where("unit >= 0").select("unit", "n")
@@ -229,10 +229,8 @@ def score_texts(docs: DataFrame, learn_from, id_column: str = "doc_id", text_col
     near = by_context.applyInPandas(_near_nodes, "key int, zeros double, ones double, longer double")
     near = near.groupBy("key").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("longer").alias("longer"))
     scores = by_context.applyInPandas(_gram_scores(*_short_contexts(near.toPandas())), "unit bigint, value double")
-    values = totals.where("unit < 0").select("unit", "blocks", F.col("n").cast("double").alias("value")).unionByName(
-        totals.where("unit >= 0").select("unit", "blocks").join(scores, "unit")
-    )
-    needed = values.select(F.explode("blocks").alias("block"), "unit", "value")
+    values = stored(totals.where("unit < 0").select("unit", F.col("n").cast("double").alias("value")).unionByName(scores), "unit-values")
+    needed = units.select("block", "unit").join(values, "unit")
     parts = docs.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(
         _score_block, "id bigint, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
     )

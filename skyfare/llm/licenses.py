@@ -1,9 +1,9 @@
 """Licence statements in texts, recognised by word differences and conditional compression.
 
-The words around each mention of rights or licences are compared with every
-known wording that shares enough of them, which confirms it and tells how the
-two differ. Between equally like wordings, the one that saves most when the
-statement is compressed with it as a dictionary is the likeliest.
+The words around each mention of rights or licences are compressed with every
+known wording as a dictionary. Wordings are ranked by what they save, and word
+differences then confirm the best ones: all that save about as much as the
+first, and the others in turn for as long as none is confirmed.
 """
 
 from __future__ import annotations
@@ -55,6 +55,8 @@ Copyright. All rights reserved. No part of this work may be reproduced without p
 CUES = r"(?i)licen[cs]e|copyright|reserved|domain|permission|redistribution"
 #: Share of a wording's words that a statement must keep.
 LEAST_LIKENESS = 0.8
+#: Share of the best saving under which a wording is no rival of one that is confirmed.
+CLEARLY_LESS = 0.5
 
 _CUE = re.compile(CUES)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -135,9 +137,11 @@ class Recogniser:
     def _around(self, words: list[str], cue: int) -> tuple | None:
         """The best confirmed wording around the word ``cue``: all of a Statement but its characters."""
         counts, best = Counter(words), None
-        for name, wording, known, compressor in self.known:
-            if (known & counts).total() < LEAST_LIKENESS * len(wording):
-                continue
+        likely = [k for k in self.known if (k[2] & counts).total() >= LEAST_LIKENESS * len(k[1])]
+        ranked = sorted(((self._saved(k[3], words), k) for k in likely), key=lambda r: -r[0])
+        for saving, (name, wording, _, compressor) in ranked:
+            if best and saving < CLEARLY_LESS * ranked[0][0]:
+                break
             if not (pairs := _alignment(wording, words, cue)):
                 continue
             first, last = pairs[0][1], pairs[-1][1]

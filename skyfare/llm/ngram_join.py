@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.llm.components import connected_components
 from skyfare.llm.shingles import mix, shingle_sets
-from skyfare.llm.storage import stored
+from skyfare.operators.graph import connected_components
+from skyfare.workspace import stored
 
 #: Sets and shingles that one side of a block holds at most (one set may be larger).
 BLOCK_SETS = 3000
@@ -52,36 +52,39 @@ def _size_classes(percent: int) -> list[int]:
 
 
 @cache
-def _parts(size_class: int, percent: int) -> tuple[int, int, np.ndarray]:
-    """(differences allowed, spare parts, bounds of the parts in the hash range) of a size class."""
+def _parts(size_class: int, percent: int) -> tuple[int, np.ndarray]:
+    """(differences allowed, bounds of the parts in the hash range) of a size class; there are a few spare parts."""
     largest = _size_classes(percent)[size_class + 1] - 1
     differences = (100 - percent) * 2 * largest // (100 + percent)
-    spare = 0 if differences < 8 else 1 + differences // 20
+    spare = 2 + differences // 20
     n = differences + 1 + spare
-    return differences, spare, np.array([(i << 64) // n for i in range(1, n)], np.uint64)
+    return differences, np.array([(i << 64) // n for i in range(1, n)], np.uint64)
 
 
 def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parts of a set.
 
     Similar sets differ in few shingles. With the hash range cut into more
-    parts than that, some part holds the same shingles in both. Parts with
-    two shingles or fewer say little. A set has no need of their keys while
-    the spare parts outnumber them; otherwise it gives all.
+    parts than that, some part holds the same shingles in both. Parts with few
+    shingles say little, and unrelated sets share those with none. So a set
+    gives the keys only of parts with over two shingles if these outnumber the
+    differences, else of those with over one, or with any, and of all parts
+    as a last resort. Of two similar sets the one that gives fewer keys still
+    has a part that is the same in both, and the other gives that one too.
     """
     n, classes = len(shingles), _size_classes(percent)
     found = []
     size_class = int(np.searchsorted(classes, n, side="right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)])
     while n and percent * classes[size_class] <= 100 * n:
-        differences, spare, bounds = _parts(size_class, percent)
+        differences, bounds = _parts(size_class, percent)
         if differences:
             cuts = np.concatenate([[0], np.searchsorted(shingles, bounds), [n]])
             held = np.diff(cuts)
             keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(len(held), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             keys = mix(keys + held.astype(np.uint64) + np.uint64(size_class << 32))
-            telling = held > 2
-            found.append(keys[telling] if len(held) - telling.sum() <= spare else keys)
+            least = next((n for n in (2, 1, 0) if (held > n).sum() > differences), -1)
+            found.append(keys[held > least])
         size_class += 1
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
@@ -271,7 +274,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = connected_components(near.distinct()).withColumnRenamed("node", "set_id")
 
     links = stored(_join_groups(docs, id_column, text_column, sets, groups, words, percent), "set-links")
-    classes = connected_components(links.select(F.col("set_id").alias("src"), F.col("hub").alias("dst")))
+    classes = connected_components(links.where("set_id <> hub").select(F.col("set_id").alias("src"), F.col("hub").alias("dst")))
     counted = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = (
         sets.select("set_id", "low_id", "copies")

@@ -135,10 +135,14 @@ def fit(rows: np.ndarray, labels: np.ndarray, rounds: int = 150, pairs: int = 6,
 
 
 def learn(labelled: DataFrame, most_rows: int = 40_000) -> AdditiveModel:
-    """Fit on about ``most_rows`` rows of ``labelled`` (features, label 0 or 1), chosen at random; nulls are passed over."""
+    """Fit on about ``most_rows`` rows of ``labelled`` (features, label 0 or 1), chosen at random; nulls are passed over.
+
+    Rows are chosen by a hash of all their columns. With an id among them,
+    copies of a text are chosen one by one, like any other rows.
+    """
     labelled = labelled.where("label in (0, 1) and features is not null")
     share = most_rows / max(1, labelled.count())
-    point = F.pmod(F.xxhash64("features"), F.lit(1 << 30)) / float(1 << 30)
+    point = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / float(1 << 30)
     sample = labelled.where(point < share).select("features", "label").toPandas()
     rows = np.array(sample["features"].tolist(), float)
     order = np.lexsort(rows.T) if len(rows) else slice(0)

@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from skyfare.llm.storage import stored
+from skyfare.workspace import stored
 
 #: Most pivots, vectors a ring aims to hold, and vectors that a query meets between two looks at its bound.
 PIVOTS, RING_VECTORS, STEP = 64, 2000, 256
+#: Queries that meet a ring in one task.
+RING_QUERIES = 5000
 
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
@@ -137,8 +139,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     search = _search_ring(k, width, length)
 
     def results(questions: DataFrame) -> DataFrame:
-        questions = questions.toDF("query_id", "vector", "pivot", "ring", "distance", "least")  # columns apart from the index's own
-        return index.groupBy("pivot", "ring").cogroup(questions.groupBy("pivot", "ring")).applyInPandas(search, FOUND)
+        """Rings searched for the queries that reach them; a ring that many reach is searched by several tasks."""
+        questions = stored(questions, "ring-queries")
+        parts = questions.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / RING_QUERIES).cast("int").alias("parts"))
+        own_part = F.pmod(F.xxhash64("query_id"), "parts").cast("int").alias("part")
+        dealt = questions.join(parts, ["pivot", "ring"]).select(*questions.columns, own_part)
+        parts = parts.toDF("pivot", "ring", "parts")  # columns apart from those already in the other input
+        held = index.join(parts, ["pivot", "ring"]).select(*index.columns, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        ring = ["pivot", "ring", "part"]
+        return held.groupBy(*ring).cogroup(dealt.groupBy(*ring)).applyInPandas(search, FOUND)
 
     home = asked.withColumn("key", _nearest(F.col("vector"), pivots, length)).select("query_id", "vector", "distances", "key.*")
     home = home.join(cuts, "pivot").withColumn("ring", F.size(F.filter("cuts", lambda c: c < F.col("distance"))))

@@ -51,6 +51,32 @@ def test_components_equal_all_pairs(spark, words, percent):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id, r.n_links) for r in found) == want
 
 
+@pytest.mark.parametrize("least,most", [(1000, 1001), (8, 60)])
+def test_unrelated_sets_share_no_blocking_key(least, most):
+    rng = np.random.default_rng(6)
+    sets = (np.unique(rng.integers(0, 2**64, rng.integers(least, most), dtype=np.uint64)) for _ in range(4000))
+    keys = np.concatenate([ngram_join.blocking_keys(s, 90) for s in sets])
+    assert len(np.unique(keys)) >= len(keys) - 2
+
+
+def test_similar_sets_always_share_a_blocking_key():
+    rng = np.random.default_rng(7)
+    for _ in range(3000):
+        n = int(rng.integers(8, 300))
+        changed = int(rng.integers(1, n * 10 // 190 + 2))  # equal sets meet by their id
+        both = rng.integers(0, 2**64, n + changed, dtype=np.uint64)
+        one, other = np.sort(both[:n]), np.sort(both[changed:])
+        if 100 * (n - changed) >= 90 * (n + changed):
+            assert np.intersect1d(ngram_join.blocking_keys(one, 90), ngram_join.blocking_keys(other, 90)).size
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(WORDS[:40])
+    rows = [(3, text, "a"), (1, text + " end", "b"), (2, None, "c"), (5, "", "d"), (7, " ".join(WORDS[:20]), "e"), (7, " ".join(WORDS[:20]), "e")]
+    kept = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, own_set string")).collect()
+    assert sorted((r.doc_id, r.own_set) for r in kept) == [(1, "b"), (2, "c"), (5, "d"), (7, "e")]
+
+
 def test_no_documents_give_no_components(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

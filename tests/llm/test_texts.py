@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import textwrap
 
 import numpy as np
@@ -134,3 +135,44 @@ def test_models_without_anything_to_learn(spark):
     assert docs.select(language.predict(F.col("text"), language.learn(docs))["lang"]).first()[0] == language.UNDETERMINED
     empty = spark.createDataFrame([], "features array<double>, label int")
     assert quality.learn(empty).score(np.zeros((1, len(quality.FEATURES))))[0] == 0.5
+
+
+def test_personal_data_in_very_long_texts(spark):
+    numbers = "1234 " * 200_000
+    mails = "a@b.co 10.2.3.4 " * 20_000
+    found = spark.createDataFrame([(numbers,), (mails,)], "text string").select(
+        F.size(personal_data.find_spans(F.col("text"))).alias("n"),
+        F.length(personal_data.redacted(F.col("text"), personal_data.find_spans(F.col("text")))).alias("length"),
+    ).collect()
+    assert [r.n for r in found] == [0, 40_000]
+    assert [r.length for r in found] == [1_000_000, len("[EMAIL] [IP] " * 20_000)]
+
+
+def test_base_spans_equal_the_patterns_on_random_texts(spark):
+    rng = random.Random(9)
+    # Made-up scraps of personal data and of things that look like it.
+    scraps = ["a@b.com", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "+49 30 1234567", "+1", "(", "12-3", "é", "x.y@", "\n", ".", " ", "5"]
+    texts = ["".join(rng.choices(scraps, k=rng.randrange(40))) for _ in range(600)]
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    want = [[(m.start(), m.end(), kind) for kind, (pattern, holds) in kinds.items() for m in re.finditer(pattern, t) if holds(m[0])] for t in texts]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = {r.i: r.found for r in frame.select("i", personal_data.find_spans(F.col("text")).alias("found")).collect()}
+    for i, spans in enumerate(want):
+        assert sorted((s.start, s.end, s.kind) for s in found[i] if s.kind in kinds) == sorted(spans), texts[i]
+
+
+def test_only_letters_tell_a_language(spark):
+    labelled = spark.createDataFrame([(1, "the sea and the sky", "en"), (2, "das Meer und der Himmel", "de")], "doc_id long, text string, lang string")
+    model = language.learn(labelled)
+    texts = spark.createDataFrame([(t,) for t in ("½ ² 7", "", None, "das ½ Meer")], "text string")
+    assert [r[0].lang for r in texts.select(language.predict(F.col("text"), model)).collect()] == ["und", "und", "und", "de"]
