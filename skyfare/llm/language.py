@@ -20,9 +20,8 @@ LONGEST_GRAM = 5
 #: Words whose scores a task remembers.
 REMEMBERED_WORDS = 150_000
 
-#: Runs of letters. Signs such as fractions and raised digits count as word characters, but are none.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+#: Runs of letters, and of signs such as fractions and raised digits, which are rare and sorted out word by word.
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
@@ -88,7 +87,7 @@ def learn(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
 
 
 class _Scores(dict):
-    """Row in a growing table of scores by word, computed when first asked for."""
+    """Row in a growing table of scores by word, computed when first asked for; row 0 is for words without letters."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
@@ -99,13 +98,16 @@ class _Scores(dict):
 
     def clear(self) -> None:
         super().clear()
+        self[""] = 0
         self.table = np.zeros((1024, len(self.model.languages)))
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
+        letters = [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+        row = len(self) if letters else 0
+        while row >= len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.model.word_score(word)
+        if letters:
+            self.table[row] = np.sum([self.model.word_score(w) for w in letters], axis=0)
         self[word] = row
         return row
 
@@ -113,9 +115,9 @@ class _Scores(dict):
         """Summed log frequencies per language; None for a text without letters."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        words = _LETTERS.findall(text.lower())
+        words = _WORDS.findall(text.lower())
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.table[rows].sum(axis=0) if words else None
+        return self.table[rows].sum(axis=0) if rows.any() else None
 
 
 def predict(text: Column, model: LanguageModel) -> Column:
