@@ -34,7 +34,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.itinerary_fact(_cleaned(spark, data_dir))
+    return model.observations(_cleaned(spark, data_dir))
 
 
 def _segments(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
@@ -428,7 +428,7 @@ def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
     from skyfare.plans.updates import partitioned_fact_write as write_partitioned
 
     db = fresh_database(spark)
-    return write_partitioned(_fact(spark, data_dir), f"{db}.itineraries_fact_by_date")
+    return write_partitioned(model.itinerary_fact(_cleaned(spark, data_dir)), f"{db}.itineraries_fact_by_date")
 
 
 # Estimates and the airport network -------------------------------------------

@@ -3,8 +3,7 @@
 One itinerary can hold a large share of all rows, so nothing here sorts a
 whole series in one task. Rows are first reduced by partial aggregation to
 one row per key and search day (or per key, day and fare). Only those
-reduced rows are windowed, and results are joined back to the rows, where
-adaptive execution can split a hot key on the large side.
+reduced rows are windowed.
 """
 
 from __future__ import annotations
@@ -13,24 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def flag_one_latest(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    identity: list[str],
-    flag: str = "is_current",
-) -> DataFrame:
+def flag_one_latest(df: DataFrame, keys: list[str], order: str, flag: str = "is_current") -> DataFrame:
     """Add ``flag``: true on exactly one row per key, a row with the greatest ``order``.
 
-    ``identity`` must make rows distinct (for example all columns of a
-    de-duplicated table). Among rows tied on ``order`` the one with the
-    greatest identity values wins. Computed as a partial max per key and a
-    join back, instead of a window that would sort a whole hot key in one task.
+    All rows of ``df`` must differ, as after de-duplication. Among rows tied on
+    ``order`` the one with the greatest other values wins. It is found by a
+    partial max per key and then merged with its own copy among the rows. That
+    merge deals rows out by all their values, so even a key that holds a third
+    of the table is spread over all tasks.
     """
-    rank = F.struct(F.col(order), *[F.col(c) for c in identity if c != order])
-    latest = df.groupBy(*keys).agg(F.max(rank).alias("__latest"))
-    joined = df.join(latest, on=keys, how="left")  # left, so that Spark drops the join when the flag is unused
-    return joined.withColumn(flag, rank.eqNullSafe(F.col("__latest"))).drop("__latest")
+    columns = df.columns
+    latest = df.groupBy(*keys).agg(F.max(F.struct(order, *[c for c in columns if c != order])).alias("latest"))
+    marked = latest.select(*[F.col(f"latest.{c}").alias(c) for c in columns], F.lit(True).alias(flag))
+    return df.withColumn(flag, F.lit(False)).unionByName(marked).groupBy(*columns).agg(F.max(flag).alias(flag))
 
 
 def daily_fares(df: DataFrame, keys: list[str], day: str = "searchDate", fare: str = "totalFare") -> DataFrame:
