@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +47,15 @@ class LanguageModel:
 
 def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, tuple[float, ...]]:
     """Log frequency per language of each unit of ``counts`` (unit, lang, n), with half a count added."""
-    rows = counts.toPandas()
-    table = np.full((rows["unit"].nunique(), len(languages)), 0.5)
-    units, names = rows["unit"].factorize()
-    table[units, rows["lang"].map(languages.index).to_numpy(int)] += rows["n"].to_numpy(float)
-    logs = np.log(table / table.sum(axis=0))
-    return dict(zip(names, map(tuple, logs.tolist())))
+    rows = counts.toArrow()
+    units = rows["unit"].combine_chunks().dictionary_encode()
+    table = np.full((len(units.dictionary), len(languages)), 0.5)
+    table[units.indices.to_numpy(), pc.index_in(rows["lang"], pa.array(languages)).to_numpy()] += rows["n"].to_numpy()
+    logs, names = np.log(table / table.sum(axis=0)), units.dictionary.to_pylist()
+    found: dict[str, tuple[float, ...]] = {}
+    for at in range(0, len(names), 10_000):  # in steps, which spares a second copy of all numbers
+        found.update(zip(names[at : at + 10_000], map(tuple, logs[at : at + 10_000].tolist())))
+    return found
 
 
 def learn(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
