@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.plans import fares, flights, ingest, model, offers, quality, segment_reports
 from skyfare.schema import RAW_COLUMNS
-from skyfare.sources.catalog import ensure_database, register_external, replace_table
+from skyfare.sources.catalog import (
+    compact_partitions,
+    ensure_database,
+    partition_files,
+    register_external,
+    replace_table,
+)
 from skyfare.sources.csv import read_csv_inferred, write_csv_files
 from skyfare.sources.tables import read_csv_lines, read_raw_itineraries
-from skyfare.workspace import database_location, new_database_name, new_folder
+from skyfare.workspace import database_location, new_database_name, new_folder, stored
 
 
 def fresh_database(spark: SparkSession, prefix: str = "skyfare") -> str:
@@ -418,6 +424,45 @@ def reload_search_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_fact(spark, db)
 
 
+def itinerary_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current itineraries that a reload of the delivered search days added, changed or removed."""
+    from skyfare.plans.deliveries import itinerary_changes
+    from skyfare.plans.updates import reload_search_days as reload
+    from skyfare.plans.updates import stored_fact
+    from skyfare.sources.tables import read_fare_updates
+
+    db = _built_model(spark, data_dir, by_date=True)
+    before = stored(fares.current_itineraries(stored_fact(spark, db)), "before-reload")
+    reload(spark, db, read_fare_updates(spark, data_dir), new_folder(spark, "reload"))
+    after = fares.current_itineraries(stored_fact(spark, db))
+    return replace_table(itinerary_changes(before, after), f"{db}.itinerary_changes")
+
+
+def recover_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned table with missing flight details filled in, and a quarantine of the rows still incomplete."""
+    from skyfare.plans.deliveries import fill_from_same_leg
+
+    db = fresh_database(spark)
+    filled = fill_from_same_leg(_raw(spark, data_dir))
+    replace_table(quality.rejected_rows(filled), f"{db}.rejected_itineraries")
+    return replace_table(model.clean_itineraries(filled), f"{db}.{model.CLEANED_TABLE}")
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update feed compared with the raw extract, column by column."""
+    from skyfare.plans.deliveries import delivery_drift as compare
+    from skyfare.sources.tables import read_fare_updates
+
+    return compare(_raw(spark, data_dir), read_fare_updates(spark, data_dir))
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files per flight date after joining the small files that streamed merges left in the fact table."""
+    fact = model.model_names(_streamed_fact(spark, data_dir))["fact"]
+    compact_partitions(spark, fact, "flightDate", new_folder(spark, "compacted"))
+    return partition_files(spark.table(fact), "flightDate")
+
+
 def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inventory after merging the update feed; the views read the merged tables."""
     return model.model_inventory(spark, _model_with_updates(spark, data_dir))
@@ -554,9 +599,9 @@ def streaming_watermark_late_drop(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(out)
 
 
-def streaming_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table after merging the update stream batch by batch across a restart."""
-    from skyfare.plans.updates import apply_update_batch, stored_fact
+def _streamed_fact(spark: SparkSession, data_dir: str) -> str:
+    """Merge the update stream into a stored fact table batch by batch, with a restart; return its database."""
+    from skyfare.plans.updates import apply_update_batch
     from skyfare.streaming.fares import run_available
     from skyfare.streaming.feed import read_feed_stream
 
@@ -570,7 +615,14 @@ def streaming_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         run_available(read_feed_stream(spark, feed), checkpoint, merge, "append")
 
     _feed_in_two_deliveries(spark, data_dir, run_phase)
-    return stored_fact(spark, db)
+    return db
+
+
+def streaming_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table after merging the update stream batch by batch across a restart."""
+    from skyfare.plans.updates import stored_fact
+
+    return stored_fact(spark, _streamed_fact(spark, data_dir))
 
 
 def _landed_raw(spark: SparkSession, landing: str, output: str) -> DataFrame:

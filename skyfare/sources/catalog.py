@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Changes sent to the catalog at the same time.
+CATALOG_CHANGES = 8
+
 
 def quote(name: str) -> str:
     """Back-quote each part of a possibly qualified name."""
@@ -94,12 +98,55 @@ def replace_partitions(df: DataFrame, table: str, column: str, days: list[dt.dat
         return
     rows = df.select(*spark.table(table).columns).filter(F.col(column).isin(days))
     rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    _point_partitions(spark, table, column, days, folder)
+
+
+def _point_partitions(spark: SparkSession, table: str, column: str, days: list[dt.date], folder: str) -> None:
+    """Let the partitions for ``days`` read their rows from ``folder``, each swapped in by one catalog change."""
     known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()}
-    for day in days:
-        # A day without rows has no folder, which reads as an empty partition.
-        partition, location = f"PARTITION (`{column}` = DATE '{day}')", f"LOCATION '{folder}/{column}={day}'"
-        change = "{} SET {}" if f"{column}={day}" in known else "ADD {} {}"
-        spark.sql(f"ALTER TABLE {quote(table)} {change.format(partition, location)}")
+    # A day without rows has no folder, which reads as an empty partition.
+    places = {day: (f"PARTITION (`{column}` = DATE '{day}')", f"LOCATION '{folder}/{column}={day}'") for day in days}
+    added = [" ".join(places[day]) for day in days if f"{column}={day}" not in known]
+    moved = [" SET ".join(places[day]) for day in days if f"{column}={day}" in known]
+    if added:
+        spark.sql(f"ALTER TABLE {quote(table)} ADD {' '.join(added)}")
+    # Each change waits for the catalog most of its time, so several are under way at once.
+    with ThreadPoolExecutor(CATALOG_CHANGES) as pool:
+        list(pool.map(lambda change: spark.sql(f"ALTER TABLE {quote(table)} {change}"), moved))
+
+
+def partition_files(table: DataFrame, column: str) -> DataFrame:
+    """Rows and data files of each partition of a stored table: ``column``, row_count and file_count."""
+    files = table.groupBy(column, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy(column).agg(F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("file_count"))
+
+
+def compact_partitions(spark: SparkSession, table: str, column: str, folder: str, max_rows: int = 1_000_000) -> list[dt.date]:
+    """Join the small files in each partition of ``table``, which is partitioned by the date ``column``.
+
+    A partition of at most ``max_rows`` rows ends with one file, a larger one
+    with at most twice the files that ``max_rows`` rows a file need. Partitions
+    that meet this are left as they are, so a second run changes nothing. The
+    new files are written in full to ``folder``, as in :func:`replace_partitions`,
+    before any partition is pointed at them: a run that fails leaves every row
+    readable once. Returns the dates whose files were joined.
+    """
+    needed = F.ceil(F.col("row_count") / max_rows)
+    crowded = partition_files(spark.table(table), column).filter(
+        F.col("file_count") > F.when(needed == 1, 1).otherwise(2 * needed)
+    )
+    plan = crowded.select(column, needed.alias("__files"))
+    days = sorted(r[0] for r in plan.select(column).collect())
+    if not days:
+        return []
+    rows = spark.table(table).filter(F.col(column).isin(days))
+    # Large partitions are dealt out by their rows' values, so that no task holds one whole.
+    part = F.pmod(F.xxhash64(*rows.columns), F.col("__files"))
+    dealt = rows.join(F.broadcast(plan), column).withColumn("__part", part).repartition(column, "__part")
+    writer = dealt.select(*rows.columns).write.option("maxRecordsPerFile", max_rows)
+    writer.partitionBy(column).parquet(folder)
+    _point_partitions(spark, table, column, days, folder)
+    return days
 
 
 def _is_partitioned(spark: SparkSession, table: str) -> bool:
