@@ -6,8 +6,9 @@ its nearest pivot, sorted by the distance to it, and the order is cut into
 rings. A query first searches the ring it would lie in, which gives it a
 score to beat. By the triangle inequality a ring, or a vector in it, whose
 distance to the pivot differs too much from the query's cannot beat it, so
-only rings near the query's own distance are searched, from the closest
-vectors outwards until the bound stops the search.
+only rings near the query's own distance are searched, and of them only the
+vectors within the bound. Queries that lie close together are scored as one
+matrix product.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql.window import Window
 
 from skyfare.workspace import stored
 
-#: Most pivots, vectors a ring aims to hold, and vectors that a query meets between two looks at its bound.
-PIVOTS, RING_VECTORS, STEP = 64, 2000, 256
+#: Most pivots, vectors a ring aims to hold at most, and queries scored in one matrix product.
+PIVOTS, RING_VECTORS, BLOCK = 64, 20_000, 128
 #: Queries that meet a ring in one task.
 RING_QUERIES = 5000
 
@@ -76,30 +77,28 @@ def _to_pivots(vector: Column, pivots: np.ndarray) -> Column:
 
 def _search_ring(k: int, width: int, length: float):
     def searched(ring: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        """The best ``k`` vectors of one ring for each query that beat its least score."""
-        if ring.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
-        ring = ring.sort_values("distance")
+        """The best ``k`` vectors of one ring for each query, without those below its least score."""
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)]
+        ring, queries = ring.sort_values("distance"), queries.sort_values("distance")
         distances, ids, table = ring["distance"].to_numpy(), ring["vec_id"].to_numpy(), _padded(ring["vector"].tolist(), width)
-        found = []
-        asked = _padded(queries["vector"].tolist(), width)
-        for query, own, at, least in zip(asked, queries["query_id"], queries["distance"], queries["least"]):
-            high = (length**2 + float(query @ query)) / 2
-            low_end = high_end = int(np.searchsorted(distances, at))
-            best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
-            while low_end > 0 or high_end < len(ring):
-                gap = min(at - distances[low_end - 1] if low_end else np.inf, distances[high_end] - at if high_end < len(ring) else np.inf)
-                if not np.isnan(least) and high - max(0.0, gap) ** 2 / 2 + 1 < least:
-                    break
-                new = np.r_[max(0, low_end - STEP) : low_end, high_end : min(len(ring), high_end + STEP)]
-                low_end, high_end = max(0, low_end - STEP), min(len(ring), high_end + STEP)
-                new = new[ids[new] != own]
-                best_ids, best = np.append(best_ids, ids[new]), np.append(best, table[new] @ query)
-                order = np.lexsort((best_ids, -best))[:k]
-                best_ids, best = best_ids[order], best[order]
-                if len(best) == k:
-                    least = max(best[-1], least) if not np.isnan(least) else best[-1]
-            found.append(pd.DataFrame({"query_id": own, "vec_id": best_ids, "score": best}))
+        asked, own = _padded(queries["vector"].tolist(), width), queries["query_id"].to_numpy()
+        at, least = queries["distance"].to_numpy(), queries["least"].fillna(-np.inf).to_numpy(float)
+        squares = (asked.astype(float) ** 2).sum(axis=1)
+        if length * np.sqrt(squares.max(initial=0)) < 2**52:
+            # Doubles hold every sum on the way exactly, and their matrix product is many times faster.
+            table, asked = table.astype(float), asked.astype(float)
+        reach = np.sqrt(np.maximum(0, length**2 + squares + 2 - 2 * least))
+        for i in range(0, len(asked), BLOCK):
+            block = slice(i, i + BLOCK)
+            near = slice(np.searchsorted(distances, (at - reach)[block].min()), np.searchsorted(distances, (at + reach)[block].max(), "right"))
+            scores = asked[block] @ table[near].T
+            allowed = (scores >= least[block, None]) & (ids[near] != own[block, None])
+            if scores.shape[1] > k + 1:
+                # The query itself may be among the first k + 1.
+                allowed &= scores >= np.partition(scores, -k - 1, axis=1)[:, -k - 1, None]
+            row, column = np.nonzero(allowed)
+            best = pd.DataFrame({"query_id": own[block][row], "vec_id": ids[near][column], "score": scores[row, column].astype(np.int64)})
+            found.append(best.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k))
         return pd.concat(found)
 
     return searched
@@ -126,43 +125,47 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     table = _padded(chosen["vector"].tolist(), width).astype(float) if n else np.zeros((1, width))
     pivots = np.column_stack([table, np.sqrt(np.maximum(0, length**2 - (table**2).sum(axis=1)))])
 
-    keyed = kept.withColumn("key", _nearest(F.col("vector"), pivots, length)).select("vec_id", "vector", "key.*")
-    per_pivot = max(1, -(-n // (RING_VECTORS * len(pivots))))
+    keyed = stored(kept.withColumn("key", _nearest(F.col("vector"), pivots, length)).select("vec_id", "vector", "key.*"), "nearest-pivots")
+    largest = keyed.groupBy("pivot").count().agg(F.max("count")).first()[0] or 0
+    per_pivot = max(1, -(-largest // RING_VECTORS))
     cuts = keyed.groupBy("pivot").agg(F.percentile_approx("distance", [i / per_pivot for i in range(1, per_pivot)] or [1.0]).alias("cuts"))
-    index = stored(
-        keyed.join(cuts, "pivot").withColumn("ring", F.size(F.filter("cuts", lambda c: c < F.col("distance")))).drop("cuts"), "ring-index"
-    )
+    cuts = stored(cuts, "ring-cuts")
+    index = keyed.join(cuts, "pivot").withColumn("ring", F.size(F.filter("cuts", lambda c: c < F.col("distance")))).drop("cuts")
     rings = index.groupBy("pivot", "ring").agg(F.min("distance").alias("nearest"), F.max("distance").alias("furthest"))
 
     asked = stored(queries.withColumn("distances", _to_pivots(F.col("vector"), pivots)), "queries")
     reached = asked.select("query_id", "vector", F.posexplode("distances").alias("pivot", "distance"))
     search = _search_ring(k, width, length)
+    # About one task a ring: the work lies in the products, which the size of the rows does not show.
+    tasks = max(len(pivots), n // RING_VECTORS)
 
     def results(questions: DataFrame) -> DataFrame:
         """Rings searched for the queries that reach them; a ring that many reach is searched by several tasks."""
-        questions = stored(questions, "ring-queries")
         parts = questions.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / RING_QUERIES).cast("int").alias("parts"))
         own_part = F.pmod(F.xxhash64("query_id"), "parts").cast("int").alias("part")
         dealt = questions.join(parts, ["pivot", "ring"]).select(*questions.columns, own_part)
         parts = parts.toDF("pivot", "ring", "parts")  # columns apart from those already in the other input
         held = index.join(parts, ["pivot", "ring"]).select(*index.columns, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
         ring = ["pivot", "ring", "part"]
+        held, dealt = held.repartition(tasks, *ring), dealt.repartition(tasks, *ring)
         return held.groupBy(*ring).cogroup(dealt.groupBy(*ring)).applyInPandas(search, FOUND)
 
     home = asked.withColumn("key", _nearest(F.col("vector"), pivots, length)).select("query_id", "vector", "distances", "key.*")
     home = home.join(cuts, "pivot").withColumn("ring", F.size(F.filter("cuts", lambda c: c < F.col("distance"))))
     home = home.withColumn("distance", F.col("distances")[F.col("pivot")]).select("query_id", "vector", "pivot", "ring", "distance", F.lit(None).cast("double").alias("least"))
+    home = stored(home, "home-rings")
     first = stored(results(home), "first-ring")
     to_beat = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("least"))
 
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     gap = F.greatest(F.col("distance") - F.col("furthest"), F.col("nearest") - F.col("distance"), F.lit(0.0))
-    open_rings = (
+    open_rings = stored(
         reached.join(to_beat, "query_id", "left")
         .join(rings, "pivot")
         .where(F.col("least").isNull() | ((F.lit(length**2) + square - gap * gap) / 2 + 1 >= F.col("least")))
         .join(home.select("query_id", "pivot", "ring"), ["query_id", "pivot", "ring"], "left_anti")
-        .select("query_id", "vector", "pivot", "ring", "distance", "least")
+        .select("query_id", "vector", "pivot", "ring", "distance", "least"),
+        "ring-queries",
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

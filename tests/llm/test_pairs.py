@@ -106,3 +106,20 @@ def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
         best = sorted((-int(whole[q] @ whole[i]), i) for i in range(120) if i != q)[:5]
         want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert sorted(map(tuple, found)) == want
+
+
+@pytest.mark.parametrize("factor", [1, 2**20])
+def test_search_over_many_rings_and_blocks_equals_brute_force(spark, monkeypatch, factor):
+    """Most vectors lie near one pivot; large factors need whole-number products."""
+    monkeypatch.setattr(vector_topk, "PIVOTS", 4)
+    monkeypatch.setattr(vector_topk, "RING_VECTORS", 25)
+    monkeypatch.setattr(vector_topk, "RING_QUERIES", 7)
+    rng = np.random.default_rng(8)
+    table = np.vstack([rng.integers(90, 110, (250, 5)), rng.integers(-100, 100, (50, 5))]) * factor
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, vector array<long>")
+    found = vector_topk.top_k(data, data.where("vec_id % 10 = 0"), 5).collect()
+    want = []
+    for q in range(0, 300, 10):
+        best = sorted((-int(table[q] @ table[i]), i) for i in range(300) if i != q)[:5]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, found)) == want
