@@ -10,6 +10,8 @@ import pandas as pd
 import pytest
 
 from skyfare import jobs
+from skyfare.streaming.feed import files_per_delivery
+from skyfare.streaming.sinks import CommittedBatches
 
 KEY = ["legId", "flightDate", "startingAirport", "destinationAirport"]
 DATE_TEXT = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})")
@@ -139,3 +141,19 @@ def test_watermark_windows_never_count_more_than_the_feed(spark, sf0001, valid):
         seen.add(key)
         assert r.window_end - r.window_start == dt.timedelta(days=1)
         assert 1 <= r.messages <= totals[key]
+
+
+def test_a_feed_in_many_files_takes_one_batch_per_delivery_and_gives_the_same_alerts(spark, sf0001, valid, monkeypatch, tmp_path):
+    spark.read.parquet(f"{sf0001}/fare_updates.parquet").repartition(6).write.parquet(f"{tmp_path}/fare_updates.parquet")
+    batches, write = set(), CommittedBatches.write
+    monkeypatch.setattr(CommittedBatches, "write", lambda sink, df, batch: (batches.add(batch), write(sink, df, batch)))
+    previous = valid.groupby(KEY, sort=False)["totalFare"].shift(1)
+    expected = valid[valid["totalFare"] < previous]["update_id"]
+    got = jobs.streaming_fare_drop_alerts(spark, str(tmp_path)).collect()
+    assert sorted(r.update_id for r in got) == sorted(expected)
+    assert len(batches) <= 8
+
+
+def test_deliveries_have_as_many_files_as_the_smallest_can_fill():
+    assert files_per_delivery([]) == files_per_delivery([5, 900_000]) == 1
+    assert files_per_delivery([400_000, 900_000]) == 9
