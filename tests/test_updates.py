@@ -167,3 +167,20 @@ def test_reloaded_days_equal_a_rebuild(spark, sf0001):
     old = model.clean_itineraries(read_raw_itineraries(spark, sf0001))
     whole = old.filter(~F.col("searchDate").isin(days)).unionByName(model.clean_itineraries(delivery))
     assert_same_rows(jobs.reload_search_days(spark, sf0001), model.itinerary_fact(whole).select(*FACT_COLUMNS))
+
+
+def test_a_merge_shuffles_new_rows_but_not_the_stored_lists(spark, monkeypatch):
+    db = jobs.fresh_database(spark, "narrow")
+    model.build_model(spark, raw_frame(spark, STORED), db, by_date=True)
+    wide, gather = [], merges.gathered
+
+    def counted(df, *columns):
+        if "segmentsDistance" in df.columns:
+            wide.append(df.count())
+        return gather(df, *columns)
+
+    monkeypatch.setattr(merges, "gathered", counted)
+    delivered = [*DELIVERED, STORED[0]]
+    assert apply_update_batch(spark, db, _messages(spark, delivered), "b1", new_folder(spark, "batch")) == 2
+    assert wide == [2]
+    _assert_model(spark, db, STORED + DELIVERED)
