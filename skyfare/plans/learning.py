@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyfare.functions import duration_minutes, itinerary_sk, split_packed
 from skyfare.schema import DRIVING_COLUMN, ITINERARY_KEY, ROUTE
+from skyfare.workspace import stored
 
 NUMERIC_FEATURES = [
     "days_ahead",
@@ -186,6 +187,7 @@ def route_fare_clusters(cleaned: DataFrame, model_path: str, k: int = 5) -> Data
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=7),
         ]
     )
+    routes = stored(routes, "route-figures")  # training reads them many times
     model = pipeline.fit(routes)
     model.write().overwrite().save(model_path)
     return model.transform(routes).select(*ROUTE, F.col("cluster").cast("int"), "observations", *features)
