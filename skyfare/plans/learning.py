@@ -147,12 +147,12 @@ def next_fare_labels(rows: DataFrame) -> DataFrame:
 
 def price_drop_classifier(cleaned: DataFrame, model_path: str) -> DataFrame:
     """Train a next-fare-drop classifier on older observations, save it, and score the last two weeks."""
-    rows = observation_features(cleaned)
+    rows = stored(observation_features(cleaned), "observations")
     # Rows of a day come in order of fare, so its lowest fare is never later than the row itself; its highest is.
     labelled = next_fare_labels(rows).withColumn("fare_vs_day_min", F.col("totalFare") - F.col("day_min"))
     for past in ("past_mean", "past_max", "previous_day_min"):
         labelled = labelled.withColumn(f"fare_vs_{past}", F.coalesce(F.col("totalFare") / F.col(past), F.lit(1.0)))
-    train, test = split_by_recency(labelled, rows)
+    train, test = split_by_recency(stored(labelled, "labelled-observations"), rows)
     train = with_route_levels(train, train)
     test = with_route_levels(train, test)
     extra = ["fare_vs_day_min", "fare_vs_past_mean", "fare_vs_past_max", "fare_vs_previous_day_min", "days_seen", "totalFare"]
