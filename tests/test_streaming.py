@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from skyfare import jobs
-from skyfare.streaming.feed import files_per_delivery
+from skyfare.streaming.feed import files_per_delivery, state_partitions
 from skyfare.streaming.sinks import CommittedBatches
 
 KEY = ["legId", "flightDate", "startingAirport", "destinationAirport"]
@@ -157,3 +158,23 @@ def test_a_feed_in_many_files_takes_one_batch_per_delivery_and_gives_the_same_al
 def test_deliveries_have_as_many_files_as_the_smallest_can_fill():
     assert files_per_delivery([]) == files_per_delivery([5, 900_000]) == 1
     assert files_per_delivery([400_000, 900_000]) == 9
+
+
+def test_a_small_feed_keeps_its_state_in_one_partition_per_core(spark, sf0001, valid, monkeypatch):
+    setting, folders, make = "spark.sql.shuffle.partitions", {}, jobs.new_folder
+    monkeypatch.setattr(jobs, "new_folder", lambda s, purpose: folders.setdefault(purpose, make(s, purpose)))
+    before, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, str(3 * cores))
+    try:
+        got = jobs.streaming_latest_fare(spark, sf0001).count()
+        assert spark.conf.get(setting) == str(3 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    assert got == len(valid.drop_duplicates(KEY))
+    state = Path(folders["stream-checkpoint"].removeprefix("file:")) / "state" / "0"
+    assert len([p for p in state.iterdir() if p.name.isdigit()]) == cores
+
+
+def test_long_feeds_get_more_state_partitions_up_to_those_of_the_session():
+    assert [state_partitions(n, 8, 200) for n in (0, 1_000_000, 10_000_000, 10**9)] == [8, 8, 20, 200]
+    assert state_partitions(1_000_000, 8, 4) == 4
