@@ -11,6 +11,7 @@ from skyfare.plans import model
 from skyfare.plans import updates as merges
 from skyfare.plans.updates import apply_update_batch, dedupe_fare_updates, reload_search_days, stored_fact
 from skyfare.schema import FACT_COLUMNS, RAW_COLUMNS, SEGMENT_COLUMNS, UPDATE_SCHEMA
+from skyfare.sources.catalog import DATE_PART, dealt_by_date
 from skyfare.sources.tables import read_fare_updates, read_raw_itineraries
 from skyfare.workspace import new_folder
 from tests.rows import raw_frame, row
@@ -184,3 +185,22 @@ def test_a_merge_shuffles_new_rows_but_not_the_stored_lists(spark, monkeypatch):
     assert apply_update_batch(spark, db, _messages(spark, delivered), "b1", new_folder(spark, "batch")) == 2
     assert wide == [2]
     _assert_model(spark, db, STORED + DELIVERED)
+
+
+def test_rows_of_a_date_come_out_together_without_another_shuffle(spark):
+    days = [f"2022-05-0{d}" for d in range(1, 6)]
+    raw = raw_frame(spark, [row(1, flightDate=d, totalFare=float(f % 9)) for d in days for f in range(12)]).repartition(6)
+    cleaned = model.clean_itineraries(raw, by_date=True)
+    assert_same_rows(cleaned, model.clean_itineraries(raw))
+    fact = model.itinerary_fact(cleaned, by_date=True)
+    assert_same_rows(fact, model.itinerary_fact(cleaned))
+    for rows in (cleaned, fact):
+        assert rows.select("flightDate", F.spark_partition_id()).distinct().count() == len(days)
+
+
+def test_a_large_date_is_dealt_out_with_equal_rows_together(spark):
+    rows = spark.range(4000).select(F.lit("2022-05-01").cast("date").alias("day"), (F.col("id") % 1000).alias("value"))
+    dealt = dealt_by_date(rows, "day", rows, ["day", "value"], max_rows=500)
+    assert dealt.count() == 4000
+    assert dealt.select(DATE_PART).distinct().count() == 8
+    assert dealt.select("value", DATE_PART).distinct().count() == 1000
