@@ -31,7 +31,7 @@ def test_parse_date_accepts_padding_variants_and_spaces(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["2026-02-30", "2026", "", "04/16/2026", "0000-01-01", "2026-04-16x", "2026-04-16 10:00:00", "2026-13-01", None, "26-04-06"],
+    ["2026-02-30", "2026", "", "04/16/2026", "0000-01-01", "2026-04-16x", "2026-04-16 10:00:00", "2026-13-01", None, "26-04-06", "2026-04-16\n"],
 )
 def test_parse_date_rejects_invalid_text(spark, text):
     assert one_column(spark, [text]).select(parse_date("v").alias("d")).first().d is None

@@ -204,3 +204,16 @@ def test_a_large_date_is_dealt_out_with_equal_rows_together(spark):
     assert dealt.count() == 4000
     assert dealt.select(DATE_PART).distinct().count() == 8
     assert dealt.select("value", DATE_PART).distinct().count() == 1000
+
+
+def test_a_merge_keeps_stored_files_and_judges_only_current_and_new_rows(spark, monkeypatch):
+    db = jobs.fresh_database(spark, "added")
+    model.build_model(spark, raw_frame(spark, STORED), db, by_date=True)
+    cleaned, judged, derive = model.model_names(db)["cleaned"], [], merges.itinerary_fact
+    before = set(spark.table(cleaned).inputFiles())
+    monkeypatch.setattr(merges, "itinerary_fact", lambda rows, **how: (judged.append(rows.count()), derive(rows, **how))[1])
+    messages = _messages(spark, [row(2, searchDate="2022-04-18", totalFare=180.0)])
+    assert apply_update_batch(spark, db, messages, "b1", new_folder(spark, "batch")) == 1
+    assert before < set(spark.table(cleaned).inputFiles())
+    assert judged == [2]  # the new row and the current one; the date has a third
+    _assert_model(spark, db, [*STORED, row(2, searchDate="2022-04-18", totalFare=180.0)])
