@@ -217,3 +217,13 @@ def test_a_merge_keeps_stored_files_and_judges_only_current_and_new_rows(spark,
     assert before < set(spark.table(cleaned).inputFiles())
     assert judged == [2]  # the new row and the current one; the date has a third
     _assert_model(spark, db, [*STORED, row(2, searchDate="2022-04-18", totalFare=180.0)])
+
+
+def test_a_merge_adds_segments_and_keeps_those_stored(spark):
+    db = jobs.fresh_database(spark, "segments")
+    model.build_model(spark, raw_frame(spark, STORED), db, by_date=True)
+    segments = model.model_names(db)["segments"]
+    before = set(spark.table(segments).inputFiles())
+    assert apply_update_batch(spark, db, _messages(spark, DELIVERED), "b1", new_folder(spark, "batch")) == 2
+    assert before < set(spark.table(segments).inputFiles())
+    _assert_model(spark, db, STORED + DELIVERED)
