@@ -227,3 +227,16 @@ def test_a_merge_adds_segments_and_keeps_those_stored(spark):
     assert apply_update_batch(spark, db, _messages(spark, DELIVERED), "b1", new_folder(spark, "batch")) == 2
     assert before < set(spark.table(segments).inputFiles())
     _assert_model(spark, db, STORED + DELIVERED)
+
+
+def test_a_reload_brings_the_delivery_together_once(spark, monkeypatch):
+    """Redelivered messages and equal rows are removed in the shuffle that brings the rows of a date together."""
+    messages = _messages(spark, [*DELIVERED, DELIVERED[0]])
+    repeated = messages.unionByName(messages).repartition(4)
+    gathered, gather = [], merges.gathered
+    monkeypatch.setattr(merges, "gathered", lambda df, *columns: (gathered.append(columns), gather(df, *columns))[1])
+    db = jobs.fresh_database(spark, "once")
+    model.build_model(spark, raw_frame(spark, STORED), db, by_date=True)
+    reload_search_days(spark, db, repeated, new_folder(spark, "batch"))
+    assert gathered == []
+    _assert_model(spark, db, [r for r in STORED if r["searchDate"] != "2022-04-17"] + DELIVERED)
